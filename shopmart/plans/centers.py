@@ -169,3 +169,12 @@ def lines_with_center_as_of(spark: SparkSession, source_root: str) -> DataFrame:
         read_source(spark, source_root, "products"),
         hist,
     )
+
+
+def centers_snapshot_run(spark: SparkSession, source_root: str) -> DataFrame:
+    """History after the snapshot runs of the first two captures."""
+    configure(spark)
+    captures = read_source(spark, source_root, "center_captures")
+    first_two = capture_times(captures)[:2]
+    path = new_work_dir(spark, "center_snapshot") + "/history"
+    return replay_history(spark, captures, path, runs=first_two)
