@@ -105,8 +105,10 @@ def history_from_captures(captures: DataFrame, key: str, check_cols, at: str) ->
         lambda a, b: a & b,
         [F.col(c).eqNullSafe(F.lag(c).over(w)) for c in check_cols],
     )
-    starts = rows.withColumn("_first", F.lag(at).over(w).isNull()).where(
-        F.col("_first") | ~prev_same
+    starts = (
+        rows.withColumn("_first", F.lag(at).over(w).isNull())
+        .withColumn("_same", prev_same)
+        .where(F.col("_first") | ~F.col("_same"))
     )
     return starts.select(
         key,

@@ -72,10 +72,12 @@ class EventsLoad:
         self.match = dt.timedelta(days=match_days)
         self.extra_columns = tuple(extra_columns)
 
-    def token(self, as_of, full: bool) -> str:
+    def token(self, as_of, full_refresh: bool) -> str:
+        """Run id: one per ``as_of`` (and refresh mode and added columns), so a
+        run started again after a stop finds and finishes its staged output."""
         stamp = as_of.strftime("%Y%m%dT%H%M%S%f") if as_of else "all"
         extra = ("+" + "+".join(self.extra_columns)) if self.extra_columns else ""
-        return f"{'full' if full else 'incr'}-{stamp}{extra}"
+        return f"{'refresh' if full_refresh else 'run'}-{stamp}{extra}"
 
     def visible(self, deliveries: DataFrame, as_of) -> DataFrame:
         if as_of is None:
@@ -89,10 +91,10 @@ class EventsLoad:
         computed again.
         """
         as_of = as_of_ts = as_timestamp(as_of)
-        full = full_refresh or not self.table.exists() or not self.table.days()
-        token = self.token(as_of, full)
+        token = self.token(as_of, full_refresh)
         if self.table.run_state(token) is not None:
             return token
+        full = full_refresh or not self.table.exists() or not self.table.days()
         visible = self.visible(deliveries, as_of)
         if full:
             self.table.stage(staged_latest(visible, self.extra_columns), token, None)
