@@ -344,3 +344,45 @@ def freshness(
         .otherwise("pass")
         .alias("status"),
     )
+
+
+def offending_values(df: DataFrame, chk: Check) -> DataFrame:
+    """What a keyed, accepted-values, reference or row-count check reports.
+
+    * unique: ``(value, occurrences)`` of repeated non-NULL values;
+    * primary key: ``(primary_key, occurrences)`` for NULL (all NULLs as one
+      row) and repeated values;
+    * accepted values: ``(value, occurrences)`` of non-NULL values outside
+      the list;
+    * relationships: the child rows whose non-NULL key has no parent;
+    * row count: one row ``(n)`` when the count differs from the expected one.
+    """
+    src = df.where(_expr(chk.where)) if chk.where is not None else df
+    if chk.kind == "unique":
+        return (
+            src.where(F.col(chk.column).isNotNull())
+            .groupBy(F.col(chk.column).alias("value"))
+            .agg(F.count(F.lit(1)).alias("occurrences"))
+            .where(F.col("occurrences") > 1)
+        )
+    if chk.kind == "primary_key":
+        return (
+            src.groupBy(F.col(chk.column).alias("primary_key"))
+            .agg(F.count(F.lit(1)).alias("occurrences"))
+            .where(F.col("primary_key").isNull() | (F.col("occurrences") > 1))
+        )
+    if chk.kind == "accepted_values":
+        c = F.col(chk.column)
+        return (
+            src.where(c.isNotNull() & ~c.isin([F.lit(v) for v in chk.values]))
+            .groupBy(c.alias("value"))
+            .agg(F.count(F.lit(1)).alias("occurrences"))
+        )
+    if chk.kind == "relationships":
+        parent = chk.parent.select(F.col(chk.parent_field).alias("_parent_key")).distinct()
+        return src.where(F.col(chk.column).isNotNull()).join(
+            parent, F.col(chk.column) == F.col("_parent_key"), "left_anti"
+        )
+    if chk.kind == "row_count":
+        return src.agg(F.count(F.lit(1)).alias("n")).where(F.col("n") != F.lit(chk.expected))
+    return violations(df, chk).drop("check")
