@@ -8,7 +8,7 @@ before the shuffle, so a very long visit never has to sit in one task.
 ``sessionize_by_gap`` splits each user's events into visits at gaps longer than
 a threshold.  A plain window over each user would put one user's whole history
 in one task, and a single monitoring account can produce a large share of all
-events.  Instead the events are windowed per ``(user, time bucket)``; a small
+events.  Instead the events are windowed per ``(user, hour)`` (the bucket is a parameter); a small
 table of per-bucket first/last times carries the gap across bucket edges and
 the number of visits started before each bucket.
 """
@@ -59,7 +59,7 @@ def sessionize_by_gap(
     ts: str = "created_at",
     tiebreak: str = "event_id",
     gap_minutes: int = 30,
-    bucket: str = "day",
+    bucket: str = "hour",
 ) -> DataFrame:
     """Visits per user: a new visit starts at a user's first event and after
     every gap longer than ``gap_minutes`` (exactly the gap continues).

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from shopmart.operators import marts, quality, staging
 from shopmart.plans import contracts, suites
 from shopmart.session import configure, new_work_dir
+from shopmart.sources.fs import FileSystem
 from shopmart.sources.tables import read_source, write_table
 
 MART_DESCRIPTION = (
@@ -72,8 +73,6 @@ class Warehouse:
         return f"{self.out_root}/{name}"
 
     def exists(self, name: str) -> bool:
-        from shopmart.sources.fs import FileSystem
-
         return FileSystem(self.spark).exists(self.path(name))
 
     def table(self, name: str) -> DataFrame:
@@ -85,11 +84,14 @@ class Warehouse:
         return self.table(name)
 
     def record_checks(self, name: str, checks: DataFrame) -> tuple[DataFrame, int]:
-        """Store a check report beside the tables and count error failures."""
-        write_table(checks, self.path(f"_quality/{name}"))
-        stored = self.table(f"_quality/{name}")
-        errors = stored.where(F.col("status") == "error").count()
-        return stored, errors
+        """Evaluate a check report (one small row per check), keep it beside
+        the tables as JSON and count the error-level failures."""
+        rows = checks.collect()
+        FileSystem(self.spark).write_json(
+            self.path(f"_quality/{name}.json"), [r.asDict() for r in rows]
+        )
+        report = self.spark.createDataFrame(rows, checks.schema)
+        return report, sum(1 for r in rows if r["status"] == "error")
 
     def ensure(self, name: str, build) -> DataFrame:
         if not self.exists(name):

@@ -117,31 +117,29 @@ class EventsLoad:
     def touched_days(self, batch: DataFrame, bound) -> list[str]:
         """Days of batch rows plus days of stored rows the batch replaces.
 
-        Both lists are small (bounded by the lookback and match windows); only
-        stored days from the match window onwards are read.
+        One small collect: the list is bounded by the lookback and match
+        windows, and only stored days from the match window onwards are read.
         """
-        batch_days = {
-            r[0].isoformat() if r[0] else None
-            for r in batch.select(F.to_date("created_at")).distinct().collect()
-        }
         recent_days = [d for d in self.table.days() if d >= bound.date().isoformat()]
         recent = self.table.read_days(recent_days).where(
             F.col("created_at") >= F.lit(bound).cast("timestamp_ntz")
         )
-        matched = (
-            recent.join(batch.select(KEY), KEY, "left_semi")
-            .select(F.to_date("created_at").alias("d"))
-            .distinct()
-            .collect()
+        matched = recent.join(batch.select(KEY), KEY, "left_semi").select(
+            F.to_date("created_at").alias("d")
         )
-        days = batch_days | {r[0].isoformat() for r in matched}
-        return sorted(NULL_DAY if d is None else d for d in days)
+        days = matched.unionByName(batch.select(F.to_date("created_at").alias("d"))).distinct()
+        return sorted(NULL_DAY if r[0] is None else r[0].isoformat() for r in days.collect())
 
-    def run(self, deliveries: DataFrame, as_of=None, full_refresh: bool = False) -> DataFrame:
-        """Stage and publish one run; returns the whole table afterwards."""
+    def apply(self, deliveries: DataFrame, as_of=None, full_refresh: bool = False) -> str:
+        """Stage and publish one run without reading the table back."""
         token = self.stage(deliveries, as_of, full_refresh)
         self.table.publish(token)
         self.table.release(token)
+        return token
+
+    def run(self, deliveries: DataFrame, as_of=None, full_refresh: bool = False) -> DataFrame:
+        """Stage and publish one run; returns the whole table afterwards."""
+        self.apply(deliveries, as_of, full_refresh)
         return self.table.read()
 
     def record_checks(self) -> DataFrame:
@@ -161,10 +159,9 @@ def run_schedule(
     incremental step that sees the deliveries made before its instant.
     """
     load = EventsLoad(spark, path, **load_args)
-    out = None
     for at in run_times:
-        out = load.run(deliveries, at)
-    return out
+        load.apply(deliveries, at)
+    return load.table.read()
 
 
 def daily_run_times(first: str, last: str, hour: int = 1) -> list[dt.datetime]:

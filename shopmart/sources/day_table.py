@@ -96,11 +96,25 @@ class DayTable:
         return df if with_day else df.drop(self.day_col)
 
     def read_days(self, days: list[str]) -> DataFrame:
-        """Rows of the given days only; the day filter prunes partitions."""
-        df = self.read(with_day=True)
-        wanted = [d for d in days if d != NULL_DAY]
-        cond = F.col(self.day_col).isin([F.lit(d).cast("date") for d in wanted]) if wanted else F.lit(False)
-        if NULL_DAY in days:
+        """Rows of the given days only.
+
+        Only those day folders are listed and read (a table with thousands of
+        days is never listed in full), and the day filter is kept so the plan
+        shows the pruning.
+        """
+        schema = self.schema()
+        if schema is None:
+            raise FileNotFoundError(f"no table at {self.path}")
+        full = StructType(list(schema.fields) + [StructField(self.day_col, DateType(), True)])
+        present = set(self.days())
+        wanted = [d for d in days if d in present]
+        if not wanted:
+            return self.spark.createDataFrame([], full).drop(self.day_col)
+        paths = [f"{self.path}/{self.day_col}={d}" for d in wanted]
+        df = self.spark.read.schema(full).option("basePath", self.path).parquet(*paths)
+        real = [d for d in wanted if d != NULL_DAY]
+        cond = F.col(self.day_col).isin([F.lit(d).cast("date") for d in real]) if real else F.lit(False)
+        if NULL_DAY in wanted:
             cond = cond | F.col(self.day_col).isNull()
         return df.where(cond).drop(self.day_col)
 
