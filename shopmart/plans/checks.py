@@ -75,6 +75,19 @@ def events_freshness(events_df: DataFrame, as_of=FRESHNESS_CHECK_TIMES) -> DataF
     )
 
 
+class StaleSourceError(RuntimeError):
+    """Raised by ``freshness_gate`` when a source is older than its error limit."""
+
+
+def freshness_gate(report: DataFrame) -> None:
+    """Signal failure to the caller when any check instant grades ``error``."""
+    stale = report.where(F.col("status") == "error").select("as_of", "max_loaded_at").collect()
+    if stale:
+        raise StaleSourceError(
+            "source too old at " + ", ".join(str(r["as_of"]) for r in stale)
+        )
+
+
 def events_freshness_check(spark: SparkSession, source_root: str) -> DataFrame:
     """Age of the newest event at each check instant, graded pass/warn/error."""
     configure(spark)

@@ -212,15 +212,19 @@ REPLAY_LAST_DAY = "2026-05-01"
 def events_incremental_load(spark: SparkSession, source_root: str) -> DataFrame:
     """One incremental run (as of 2026-04-03) on the table as of 2026-04-01."""
     path = _events_path(spark, "events_incremental_load")
-    return run_schedule(
+    out = run_schedule(
         spark, _deliveries(spark, source_root), path, [INCREMENTAL_START, INCREMENTAL_RUN]
     )
+    EventsLoad(spark, path).record_checks()
+    return out
 
 
 def events_load_after_outage(spark: SparkSession, source_root: str) -> DataFrame:
     """The run after an eight-day outage; stored ids can be inserted twice."""
     path = _events_path(spark, "events_load_after_outage")
-    return run_schedule(spark, _deliveries(spark, source_root), path, [OUTAGE_START, OUTAGE_RUN])
+    out = run_schedule(spark, _deliveries(spark, source_root), path, [OUTAGE_START, OUTAGE_RUN])
+    EventsLoad(spark, path).record_checks()
+    return out
 
 
 def events_key_checks(spark: SparkSession, source_root: str) -> DataFrame:

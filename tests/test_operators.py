@@ -210,3 +210,17 @@ def test_column_values_rank(spark):
 def test_pivot_names_collide(spark):
     with pytest.raises(ValueError):
         marts.pivot_sums("d", "v", ["Men", "MEN"])
+
+
+def test_freshness_grades_and_gate(spark):
+    from shopmart.plans import checks
+
+    events = spark.createDataFrame([(ts("2026-04-30 23:30:00"),)], "created_at timestamp_ntz")
+    rep = checks.events_freshness(events, checks.FRESHNESS_CHECK_TIMES).orderBy("as_of").collect()
+    assert [r["status"] for r in rep] == ["pass", "warn", "error"]
+    assert rep[0]["age_seconds"] == 6 * 3600 + 1800
+    with pytest.raises(checks.StaleSourceError):
+        checks.freshness_gate(checks.events_freshness(events, checks.FRESHNESS_CHECK_TIMES))
+    checks.freshness_gate(checks.events_freshness(events, ["2026-05-01 00:00:00"]))
+    empty = events.limit(0)
+    assert checks.events_freshness(empty, ["2026-05-01 00:00:00"]).first()["status"] == "error"
