@@ -134,7 +134,6 @@ class EventsLoad:
         """Stage and publish one run without reading the table back."""
         token = self.stage(deliveries, as_of, full_refresh)
         self.table.publish(token)
-        self.table.release(token)
         return token
 
     def run(self, deliveries: DataFrame, as_of=None, full_refresh: bool = False) -> DataFrame:
@@ -280,7 +279,6 @@ def upsert_batch(table: DayTable, batch: DataFrame) -> DataFrame:
     token = f"upsert-{uuid.uuid4().hex[:12]}"
     table.stage(merged, token, days)
     table.publish(token)
-    table.release(token)
     return table.read()
 
 

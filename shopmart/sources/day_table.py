@@ -1,20 +1,27 @@
-"""A Parquet table stored by UTC day, with per-day publishing.
+"""A Parquet table stored by UTC day, committed run by run.
 
 Layout::
 
-    <path>/_schema.json              the table schema readers use
-    <path>/event_date=YYYY-MM-DD/    one folder per day
-    <path>/_runs/<token>/            staged output and plan of one run
-
-A run first stages the complete new content of every day it touches under
-``_runs/<token>/data`` and records the list of days in ``plan.json``.  Publishing
-then swaps one day folder at a time.  A day is therefore always seen either
-whole-old or whole-new, days outside the plan keep their files, and a run that
-stops midway is finished by simply running it again with the same token: the
-staged plan is picked up and publishing resumes where it stopped.
-
-Readers use the stored schema, so days written before a column was added read
-that column as NULL without a schema-merging scan of every file footer.
+    <path>/_manifest.json                 schema and the folder of every live day
+    <path>/_data/<run>/_day=YYYY-MM-DD/   files a run wrote for one day
+    <path>/_runs/<run>/plan.json          what the run replaces
+
+A run writes the complete new content of every day it touches into its own
+``_data/<run>`` folder and records its plan.  Publishing then writes a new
+manifest in which those days point at the run's folders (days the run emptied
+are dropped) and every other day keeps its folder.  The manifest is replaced
+in one atomic move, so readers see either the whole run or none of it, and
+days outside the run keep their files.  A run that stops before publishing
+changes nothing visible; running it again with the same run id picks up the
+staged plan and publishes it.  Nothing is renamed or deleted: replaced day
+folders stay behind, unreferenced, until housekeeping removes them.
+
+Readers go through ``read`` / ``read_days``: they take folder paths from the
+manifest (so a table with thousands of days is never listed in full) and the
+stored schema (so days written before a column was added read it as NULL, with
+no footer merge).  The day column is stored in the files as well.
+
+One writer at a time is assumed.
 """
 
 from __future__ import annotations
@@ -28,6 +35,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 from shopmart.sources.fs import FileSystem
 
 NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
+PART = "_day"
 
 
 def merged_schema(old: StructType | None, new: StructType) -> StructType:
@@ -65,56 +73,54 @@ class DayTable:
         self.day_col = day_col
         self.fs = FileSystem(spark)
 
-    # ---- reading -----------------------------------------------------------
+    # ---- the manifest ------------------------------------------------------
+    def manifest(self) -> dict | None:
+        return self.fs.read_json(f"{self.path}/_manifest.json")
+
     def schema(self) -> StructType | None:
-        stored = self.fs.read_json(f"{self.path}/_schema.json")
-        return None if stored is None else StructType.fromJson(stored)
+        m = self.manifest()
+        return None if m is None else StructType.fromJson(m["schema"])
 
     def exists(self) -> bool:
-        return self.schema() is not None
+        return self.manifest() is not None
 
     def days(self) -> list[str]:
-        prefix = self.day_col + "="
-        return sorted(
-            d[len(prefix):] for d in self.fs.list_dirs(self.path) if d.startswith(prefix)
-        )
+        m = self.manifest()
+        return sorted(m["days"]) if m else []
+
+    def day_folders(self) -> dict[str, str]:
+        """Live day -> folder (relative to the table path)."""
+        m = self.manifest()
+        return dict(m["days"]) if m else {}
+
+    # ---- reading -----------------------------------------------------------
+    def _full_schema(self, schema: StructType) -> StructType:
+        return StructType(list(schema.fields) + [StructField(self.day_col, DateType(), True)])
+
+    def _read(self, manifest: dict, days: list[str]) -> DataFrame:
+        full = self._full_schema(StructType.fromJson(manifest["schema"]))
+        folders = [manifest["days"][d] for d in days if d in manifest["days"]]
+        if not folders:
+            return self.spark.createDataFrame([], full)
+        return self.spark.read.schema(full).parquet(*[f"{self.path}/{f}" for f in folders])
 
     def read(self, with_day: bool = False) -> DataFrame:
-        """The stored rows under the stored schema (empty if nothing is stored)."""
-        schema = self.schema()
-        if schema is None:
+        """Every live row under the stored schema (empty if nothing is stored)."""
+        m = self.manifest()
+        if m is None:
             raise FileNotFoundError(f"no table at {self.path}")
-        full = StructType(list(schema.fields) + [StructField(self.day_col, DateType(), True)])
-        if not self.days():
-            df = self.spark.createDataFrame([], full)
-        else:
-            df = (
-                self.spark.read.schema(full)
-                .option("basePath", self.path)
-                .parquet(self.path)
-            )
+        df = self._read(m, sorted(m["days"]))
         return df if with_day else df.drop(self.day_col)
 
     def read_days(self, days: list[str]) -> DataFrame:
-        """Rows of the given days only.
-
-        Only those day folders are listed and read (a table with thousands of
-        days is never listed in full), and the day filter is kept so the plan
-        shows the pruning.
-        """
-        schema = self.schema()
-        if schema is None:
+        """Rows of the given days only; only their folders are read."""
+        m = self.manifest()
+        if m is None:
             raise FileNotFoundError(f"no table at {self.path}")
-        full = StructType(list(schema.fields) + [StructField(self.day_col, DateType(), True)])
-        present = set(self.days())
-        wanted = [d for d in days if d in present]
-        if not wanted:
-            return self.spark.createDataFrame([], full).drop(self.day_col)
-        paths = [f"{self.path}/{self.day_col}={d}" for d in wanted]
-        df = self.spark.read.schema(full).option("basePath", self.path).parquet(*paths)
-        real = [d for d in wanted if d != NULL_DAY]
+        df = self._read(m, days)
+        real = [d for d in days if d != NULL_DAY]
         cond = F.col(self.day_col).isin([F.lit(d).cast("date") for d in real]) if real else F.lit(False)
-        if NULL_DAY in wanted:
+        if NULL_DAY in days:
             cond = cond | F.col(self.day_col).isNull()
         return df.where(cond).drop(self.day_col)
 
@@ -134,11 +140,13 @@ class DayTable:
         return f"{self.path}/_runs/{token}"
 
     def run_state(self, token: str) -> str | None:
+        """``done`` once published, ``staged`` when staged only, else None."""
         run = self.run_dir(token)
-        if self.fs.exists(f"{run}/done"):
+        if self.fs.exists(f"{run}/committed"):
             return "done"
         if self.fs.exists(f"{run}/plan.json"):
-            return "staged"
+            m = self.manifest()
+            return "done" if m is not None and token in m.get("runs", []) else "staged"
         return None
 
     def stage(self, df: DataFrame, token: str, days: list[str] | None) -> dict:
@@ -147,81 +155,58 @@ class DayTable:
         ``days`` lists the days whose content ``df`` replaces (days of ``days``
         absent from ``df`` become empty).  ``None`` replaces the whole table.
         """
-        run = self.run_dir(token)
-        data = f"{run}/data"
-        out = df.withColumn(self.day_col, F.to_date(F.col(self.ts_col)))
+        data_rel = f"_data/{token}"
+        out = df.withColumn(self.day_col, F.to_date(F.col(self.ts_col))).withColumn(
+            PART, F.col(self.day_col)
+        )
         # Rebalance on the day: files per day follow the data size, and a
         # heavy day is split across tasks instead of landing on one.
         (
-            out.hint("rebalance", self.day_col)
+            out.hint("rebalance", PART)
             .write.mode("overwrite")
-            .partitionBy(self.day_col)
-            .parquet(data)
-        )
-        prefix = self.day_col + "="
-        staged_days = sorted(
-            d[len(prefix):] for d in self.fs.list_dirs(data) if d.startswith(prefix)
+            .partitionBy(PART)
+            .parquet(f"{self.path}/{data_rel}")
         )
+        prefix = PART + "="
+        staged = {
+            name[len(prefix):]: f"{data_rel}/{name}"
+            for name in self.fs.list_dirs(f"{self.path}/{data_rel}")
+            if name.startswith(prefix)
+        }
         full = days is None
-        touched = set(staged_days) | (set(self.days()) if full else set(days))
-        if full:
-            schema = df.schema
-        else:
-            schema = merged_schema(self.schema(), df.schema)
+        touched = set(staged) | (set(self.days()) if full else set(days))
+        schema = df.schema if full else merged_schema(self.schema(), df.schema)
         plan = {
             "days": sorted(touched),
-            "staged_days": staged_days,
+            "staged": staged,
             "full": full,
             "schema": json.loads(schema.json()),
         }
-        self.fs.write_json(f"{run}/plan.json", plan)
+        self.fs.write_json(f"{self.run_dir(token)}/plan.json", plan)
         return plan
 
-    def publish(self, token: str, limit_days: int | None = None) -> bool:
-        """Swap in the staged days of run ``token``; True when the run is done.
-
-        ``limit_days`` publishes only that many further days and stops, which
-        is how a run that is cut off midway looks from outside.
-        """
-        run = self.run_dir(token)
-        plan = self.fs.read_json(f"{run}/plan.json")
+    def publish(self, token: str) -> bool:
+        """Make run ``token`` visible in one step; True when it is live."""
+        plan = self.fs.read_json(f"{self.run_dir(token)}/plan.json")
         if plan is None:
             raise FileNotFoundError(f"run {token} has no staged plan")
-        if self.fs.exists(f"{run}/done"):
+        m = self.manifest() or {"days": {}, "runs": []}
+        if token in m.get("runs", []):
+            self.fs.write_text(f"{self.run_dir(token)}/committed", "")
             return True
-        self.fs.write_json(f"{self.path}/_schema.json", plan["schema"])
-        swapped = 0
-        staged_days = set(plan["staged_days"])
+        live = {} if plan["full"] else dict(m["days"])
         for day in plan["days"]:
-            name = f"{self.day_col}={day}"
-            staged = f"{run}/data/{name}"
-            live = f"{self.path}/{name}"
-            replaced = f"{run}/replaced/{name}"
-            replaced_exists = self.fs.exists(replaced)
-            live_exists = self.fs.exists(live)
-            if day in staged_days:
-                if not self.fs.exists(staged):
-                    continue
-                if limit_days is not None and swapped >= limit_days:
-                    return False
-                if live_exists and not replaced_exists:
-                    self.fs.rename(live, replaced)
-                elif live_exists:
-                    raise RuntimeError(f"day {day} changed while run {token} was publishing")
-                self.fs.rename(staged, live)
-                swapped += 1
-            elif live_exists and not replaced_exists:
-                if limit_days is not None and swapped >= limit_days:
-                    return False
-                self.fs.rename(live, replaced)
-                swapped += 1
-        self.fs.write_text(f"{run}/done", "")
+            live.pop(day, None)
+        live.update(plan["staged"])
+        self.fs.write_json(
+            f"{self.path}/_manifest.json",
+            {
+                "schema": plan["schema"],
+                "days": live,
+                # The latest run ids, to tell a run that was published but
+                # stopped before marking itself committed.
+                "runs": (m.get("runs", []) + [token])[-20:],
+            },
+        )
+        self.fs.write_text(f"{self.run_dir(token)}/committed", "")
         return True
-
-    def release(self, token: str) -> None:
-        """Drop the staged copy and the replaced days of a finished run."""
-        run = self.run_dir(token)
-        if self.fs.exists(f"{run}/done"):
-            for sub in ("data", "replaced"):
-                if self.fs.exists(f"{run}/{sub}"):
-                    self.fs.delete(f"{run}/{sub}")

@@ -7,15 +7,20 @@ publishing steps run the same on a laptop and on a cluster.
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import SparkSession
 
 
 class FileSystem:
     def __init__(self, spark: SparkSession):
+        self._sc = spark.sparkContext
         self._jvm = spark.sparkContext._jvm
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
 
+    def _gateway(self):
+        return self._sc._gateway
+
     def _path(self, path: str):
         return self._jvm.org.apache.hadoop.fs.Path(path)
 
@@ -46,17 +51,24 @@ class FileSystem:
             if s.isDirectory()
         ]
 
+    def replace(self, src: str, dst: str) -> None:
+        """Move ``src`` onto ``dst`` in one step, replacing it if present."""
+        jvm = self._jvm
+        ctx = jvm.org.apache.hadoop.fs.FileContext.getFileContext(self._path(dst).toUri(), self._conf)
+        opts = self._gateway().new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+        opts[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+        ctx.rename(self._path(src), self._path(dst), opts)
+
     def write_text(self, path: str, text: str) -> None:
         """Write a small file atomically: write beside it, then move in place."""
-        tmp = path + ".inprogress"
+        tmp = f"{path}.{uuid.uuid4().hex[:8]}.inprogress"
+        self.mkdirs(path.rstrip("/").rsplit("/", 1)[0])
         out = self._fs(tmp).create(self._path(tmp), True)
         try:
             out.write(bytearray(text.encode("utf-8")))
         finally:
             out.close()
-        if self.exists(path):
-            self.delete(path)
-        self.rename(tmp, path)
+        self.replace(tmp, path)
 
     def read_text(self, path: str) -> str | None:
         if not self.exists(path):

@@ -1,9 +1,9 @@
 """Source reads, seed loads and whole-table writes.
 
-``write_table`` is the "table model" materialization: the new version is written
-beside the old one and swapped in only after the write succeeded, so a failing
-job (for example a contract guard raising mid-write) leaves the previous table
-in place.
+``write_table`` rebuilds a table in full: the new version is written beside
+the old one and swapped in only after the write succeeded, so a failing job
+(for example a contract guard raising mid-write) leaves the previous table in
+place.
 """
 
 from __future__ import annotations
@@ -56,6 +56,8 @@ def write_table(
 
     The data is written to a staging folder first and then moved in place, so
     readers never see a half-written table and a failed write changes nothing.
+    The previous version is moved aside to ``<path>.__replaced-<id>`` rather
+    than deleted; removing old versions is left to storage housekeeping.
     """
     spark = df.sparkSession
     fs = FileSystem(spark)
@@ -70,13 +72,9 @@ def write_table(
         f"{staging}/_table.json",
         {"description": description, "columns": columns or {}},
     )
-    replaced = f"{path}.__replaced-{token}"
-    had_previous = fs.exists(path)
-    if had_previous:
-        fs.rename(path, replaced)
+    if fs.exists(path):
+        fs.rename(path, f"{path}.__replaced-{token}")
     fs.rename(staging, path)
-    if had_previous:
-        fs.delete(replaced)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:

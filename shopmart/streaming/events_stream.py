@@ -91,7 +91,6 @@ class EventsStreamSink:
     def __call__(self, deliveries: DataFrame, batch_id: int) -> None:
         token = self.stage(deliveries, batch_id)
         self.table.publish(token)
-        self.table.release(token)
 
     def read(self) -> DataFrame:
         return self.table.read().select(*STAGED_EVENT_COLUMNS)

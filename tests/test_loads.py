@@ -89,14 +89,16 @@ def test_moved_row_empties_its_day_and_untouched_days_keep_files(spark, tmp_path
                                 delivery(2, "2024-01-11 00:00:00", "2024-01-11 00:01:00"),
                                 delivery(3, "2024-01-01 00:00:00", "2024-01-01 00:01:00")])
     events.EventsLoad(spark, path).run(start, "2024-01-12 00:00:00")
-    old_files = sorted(os.listdir(os.path.join(path, "event_date=2024-01-01")))
+    old_folder = table.day_folders()["2024-01-01"]
+    old_files = sorted(os.listdir(os.path.join(path, old_folder)))
     moved = events.staged_latest(deliveries(spark, [delivery(1, "2024-01-11 06:00:00", "2024-01-12 00:00:00")]))
     target = table.read_days(["2024-01-10", "2024-01-11"])
     merged = incremental.merge(target, moved, "event_id")
     table.stage(merged, "move", ["2024-01-10", "2024-01-11"])
     assert table.publish("move")
     assert "2024-01-10" not in table.days()
-    assert sorted(os.listdir(os.path.join(path, "event_date=2024-01-01"))) == old_files
+    assert table.day_folders()["2024-01-01"] == old_folder
+    assert sorted(os.listdir(os.path.join(path, old_folder))) == old_files
     assert sorted(r["event_id"] for r in table.read().collect()) == [1, 2, 3]
 
 
@@ -104,10 +106,12 @@ def test_interrupted_publish_resumes(spark, tmp_path):
     path = str(tmp_path / "ev")
     rows = [delivery(i, f"2024-01-{10 + i} 00:00:00", f"2024-01-{10 + i} 00:01:00") for i in range(5)]
     load = events.EventsLoad(spark, path)
-    token = load.stage(deliveries(spark, rows), "2024-01-20 00:00:00")
-    assert not load.table.publish(token, limit_days=2)
-    assert len(load.table.days()) == 2
-    out = load.run(deliveries(spark, rows), "2024-01-20 00:00:00")
+    load.run(deliveries(spark, rows[:2]), "2024-01-12 00:01:00")
+    before = load.table.day_folders()
+    load.stage(deliveries(spark, rows), "2024-01-15 00:00:00")
+    assert load.table.day_folders() == before  # staged, not yet visible
+    assert sorted(r["event_id"] for r in load.table.read().collect()) == [0, 1]
+    out = load.run(deliveries(spark, rows), "2024-01-15 00:00:00")
     assert sorted(r["event_id"] for r in out.collect()) == [0, 1, 2, 3, 4]
 
 

@@ -41,9 +41,12 @@ def test_day_reads_prune_partitions_and_push_filters(spark, sf001, tmp_path):
         "created_at >= timestamp_ntz'2026-02-08 12:00:00'"
     ).select("event_id")
     text = formatted(df)
-    assert "PartitionFilters: [event_date" in text and "IN (2026-02-08,2026-02-09)" in text
+    folders = load.table.day_folders()
+    assert folders["2026-02-08"] in text and folders["2026-02-09"] in text
+    assert folders["2026-02-07"] not in text
     assert "GreaterThanOrEqual(created_at,2026-02-08T12:00)" in text
-    assert "ReadSchema: struct<event_id:bigint,created_at:timestamp_ntz>" in text
+    assert "In(event_date, [2026-02-08,2026-02-09])" in text
+    assert "ReadSchema: struct<event_id:bigint,created_at:timestamp_ntz,event_date:date>" in text
 
 
 def test_top_k_keeps_local_top_k_before_shuffle(spark, sf001):
