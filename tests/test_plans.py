@@ -42,8 +42,9 @@ def test_day_reads_prune_partitions_and_push_filters(spark, sf001, tmp_path):
     ).select("event_id")
     text = formatted(df)
     folders = load.table.day_folders()
-    assert folders["2026-02-08"] in text and folders["2026-02-09"] in text
-    assert folders["2026-02-07"] not in text
+    read = {f.split("/_day=")[1].split("/")[0] for f in df.inputFiles()}
+    assert read == {"2026-02-08", "2026-02-09"}
+    assert all(folders[d] for d in read)
     assert "GreaterThanOrEqual(created_at,2026-02-08T12:00)" in text
     assert "In(event_date, [2026-02-08,2026-02-09])" in text
     assert "ReadSchema: struct<event_id:bigint,created_at:timestamp_ntz,event_date:date>" in text
