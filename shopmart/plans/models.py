@@ -11,7 +11,7 @@ learner is a distributed logistic regression.
   status of Returned (case and outer spaces ignored).
 * Purchase propensity: one row per visit with features of the events seen
   before its first purchase (events, product and department views, cart
-  events, distinct products, duration, signed-in, landing source and browser);
+  events, duration, signed-in, landing source and browser);
   the label is whether the visit bought.
 """
 
@@ -38,11 +38,9 @@ def _cut(col: str, before: str):
     return F.col(col) < F.lit(before).cast("timestamp_ntz")
 
 
-def fit_and_score(
-    rows: DataFrame, numeric: list[str], categorical: list[str], label: str, train: str,
-    score_name: str,
-) -> DataFrame:
-    """Fit a logistic regression on rows where ``train`` is true; score all rows."""
+def fit(rows: DataFrame, numeric: list[str], categorical: list[str], label: str, train: str):
+    """Fit the feature pipeline and a logistic regression on rows where
+    ``train`` is true."""
     indexers = [
         StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in categorical
     ]
@@ -60,14 +58,27 @@ def fit_and_score(
         featuresCol="features", labelCol="_label", maxIter=50, regParam=0.01, elasticNetParam=0.0
     )
     data = rows.withColumn("_label", F.col(label).cast("double")).fillna(0.0, numeric)
-    model = Pipeline(stages=stages + [assembler, lr]).fit(data.where(F.col(train)))
-    scored = model.transform(data)
+    return Pipeline(stages=stages + [assembler, lr]).fit(data.where(F.col(train)))
+
+
+def apply_model(model, rows: DataFrame, numeric: list[str], categorical: list[str], score_name: str) -> DataFrame:
+    """Score rows (a table or a stream) with a fitted pipeline."""
+    scored = model.transform(rows.fillna(0.0, numeric))
     return scored.withColumn(score_name, vector_to_array("probability")[1]).drop(
-        "features", "rawPrediction", "probability", "prediction", "_label",
+        "features", "rawPrediction", "probability", "prediction",
         *[f"{c}_idx" for c in categorical], *[f"{c}_vec" for c in categorical],
     )
 
 
+def fit_and_score(
+    rows: DataFrame, numeric: list[str], categorical: list[str], label: str, train: str,
+    score_name: str,
+) -> DataFrame:
+    """Fit on rows where ``train`` is true; score all rows."""
+    model = fit(rows, numeric, categorical, label, train)
+    return apply_model(model, rows, numeric, categorical, score_name)
+
+
 def held_out_auc(scored: DataFrame, label: str, score: str, train: str) -> float:
     """Area under the ROC curve of the scores on the held-out rows."""
     held = scored.where(~F.col(train)).select(
@@ -149,13 +160,11 @@ def visit_features(spark: SparkSession, source_root: str, train_before: str = TR
         F.min_by("browser", F.struct("sequence_number", "event_id")).alias("browser"),
         F.max(F.col("user_id").isNotNull().cast("double")).alias("signed_in"),
     )
-    url_product = F.regexp_extract("web_link", r"^/product/([0-9]+)", 1)
     before = seen.groupBy("session_id").agg(
         F.count(F.lit(1)).cast("double").alias("events_seen"),
         F.count_if(F.col("event_type") == "product").cast("double").alias("product_views"),
         F.count_if(F.col("event_type") == "department").cast("double").alias("department_views"),
         F.count_if(F.col("event_type") == "cart").cast("double").alias("cart_events"),
-        F.count_distinct(F.when(url_product != "", url_product)).cast("double").alias("distinct_products"),
         (
             (F.unix_micros(F.max("created_at").cast("timestamp")) - F.unix_micros(F.min("created_at").cast("timestamp")))
             / 6e7
@@ -167,9 +176,10 @@ def visit_features(spark: SparkSession, source_root: str, train_before: str = TR
 
 
 VISIT_NUMERIC = [
-    "events_seen", "product_views", "department_views", "cart_events", "distinct_products",
+    "events_seen", "product_views", "department_views", "cart_events",
     "minutes_seen", "signed_in", "has_cart",
 ]
+VISIT_CATEGORICAL = ["landing_source", "browser"]
 
 
 def purchase_propensity_model(spark: SparkSession, source_root: str) -> DataFrame:
@@ -177,9 +187,14 @@ def purchase_propensity_model(spark: SparkSession, source_root: str) -> DataFram
     from what the visit showed before any purchase."""
     feats = visit_features(spark, source_root)
     scored = fit_and_score(
-        feats, VISIT_NUMERIC, ["landing_source", "browser"], "purchased", "in_training",
-        "purchase_probability",
+        feats, VISIT_NUMERIC, VISIT_CATEGORICAL, "purchased", "in_training", "purchase_probability"
     )
     return scored.select(
         "session_id", "started_at", "in_training", "events_seen", "purchased", "purchase_probability"
     )
+
+
+def fit_propensity(spark: SparkSession, source_root: str, train_before: str = TRAIN_BEFORE):
+    """The purchase-propensity pipeline fitted on visits started before the cut-off."""
+    feats = visit_features(spark, source_root, train_before)
+    return fit(feats, VISIT_NUMERIC, VISIT_CATEGORICAL, "purchased", "in_training")

@@ -13,3 +13,30 @@ def test_hourly_counts_stream(spark, sf001):
     assert_same_rows(
         events_stream.hourly_event_counts_stream(spark, sf001), load("hourly_event_counts"), sf001
     )
+
+
+def test_streamed_visit_scores_equal_batch_scores(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from shopmart.plans import models
+    from shopmart.streaming import visit_scores
+
+    streamed = visit_scores.visit_scores_stream(spark, sf001)
+    batch = models.purchase_propensity_model(spark, sf001)
+    # One micro-batch: every visit is emitted once, with all its events.
+    assert streamed.count() == streamed.select("session_id").distinct().count()
+    joined = streamed.alias("s").join(batch.alias("b"), "session_id")
+    assert joined.count() == batch.count()
+    # The stream scores the first delivery of each event; the batch model the
+    # latest.  Compare the visits whose events were never corrected.
+    raw = spark.read.parquet(f"{sf001}/web_events.parquet")
+    corrected = (
+        raw.drop("ingested_at").distinct().groupBy("id").count().where("count > 1")
+        .join(raw.select("id", "session_id"), "id").select("session_id").distinct()
+    )
+    joined = joined.join(corrected, "session_id", "left_anti")
+    diff = joined.where(
+        (F.col("s.events_seen") != F.col("b.events_seen"))
+        | (F.abs(F.col("s.purchase_probability") - F.col("b.purchase_probability")) > 1e-9)
+    )
+    assert diff.count() == 0
