@@ -52,12 +52,11 @@ def source_scan(spark: SparkSession, root: str) -> DataFrame:
 
 
 def table_overwrite(spark: SparkSession, root: str) -> DataFrame:
-    """Staged orders written twice over the same table; the second write
-    replaces the first."""
+    """Staged orders written over a table that holds the raw orders; the
+    write replaces the whole previous content."""
     path = new_work_dir(spark, "table_overwrite") + "/staged_orders"
-    staged = _orders(spark, root)
-    write_table(staged.limit(0), path, "Staged orders.", staging.ORDER_DESCRIPTIONS)
-    write_table(staged, path, "Staged orders.", staging.ORDER_DESCRIPTIONS)
+    write_table(_src(spark, root, "shop_orders"), path, "Raw orders.")
+    write_table(_orders(spark, root), path, "Staged orders.", staging.ORDER_DESCRIPTIONS)
     return spark.read.parquet(path)
 
 

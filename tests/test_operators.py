@@ -224,3 +224,16 @@ def test_freshness_grades_and_gate(spark):
     checks.freshness_gate(checks.events_freshness(events, ["2026-05-01 00:00:00"]))
     empty = events.limit(0)
     assert checks.events_freshness(empty, ["2026-05-01 00:00:00"]).first()["status"] == "error"
+
+
+def test_overwrite_keeps_descriptions(spark, tmp_path):
+    from shopmart.sources.tables import table_description, write_table
+
+    path = str(tmp_path / "orders")
+    write_table(spark.createDataFrame([(1, "x")], "order_id long, status string"), path, "old")
+    df = spark.createDataFrame([(2,)], "order_id long")
+    write_table(df, path, "Staged orders.", {"order_id": "Order key."})
+    back = spark.read.parquet(path)
+    assert [tuple(r) for r in back.collect()] == [(2,)]
+    assert back.schema["order_id"].metadata["comment"] == "Order key."
+    assert table_description(spark, path)["description"] == "Staged orders."
