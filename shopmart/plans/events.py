@@ -48,6 +48,14 @@ def as_timestamp(value) -> dt.datetime | None:
     return dt.datetime.fromisoformat(str(value))
 
 
+def distinct_days(days: DataFrame) -> list[str]:
+    """The distinct values of a one-column date DataFrame as day names
+    (NULL as the NULL day), collected; callers keep the list small."""
+    return sorted(
+        NULL_DAY if r[0] is None else r[0].isoformat() for r in days.distinct().collect()
+    )
+
+
 def staged_latest(deliveries: DataFrame, extra_columns=()) -> DataFrame:
     """Staged form of each event's latest delivery (largest ``ingested_at``)."""
     return stage_events(
@@ -90,7 +98,7 @@ class EventsLoad:
         A run already staged or finished under the same token is not
         computed again.
         """
-        as_of = as_of_ts = as_timestamp(as_of)
+        as_of = as_timestamp(as_of)
         token = self.token(as_of, full_refresh)
         if self.table.run_state(token) is not None:
             return token
@@ -105,7 +113,7 @@ class EventsLoad:
             incremental.lookback_filter(visible, "created_at", cutoff), self.extra_columns
         ).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            bound = as_of_ts - self.match
+            bound = as_of - self.match
             days = self.touched_days(batch, bound)
             target = self.table.read_days(days)
             content = incremental.merge(target, batch, KEY, "created_at", bound)
@@ -127,8 +135,7 @@ class EventsLoad:
         matched = recent.join(batch.select(KEY), KEY, "left_semi").select(
             F.to_date("created_at").alias("d")
         )
-        days = matched.unionByName(batch.select(F.to_date("created_at").alias("d"))).distinct()
-        return sorted(NULL_DAY if r[0] is None else r[0].isoformat() for r in days.collect())
+        return distinct_days(matched.unionByName(batch.select(F.to_date("created_at").alias("d"))))
 
     def apply(self, deliveries: DataFrame, as_of=None, full_refresh: bool = False) -> str:
         """Stage and publish one run without reading the table back."""
@@ -252,7 +259,7 @@ def events_load_replay(spark: SparkSession, source_root: str) -> DataFrame:
     )
 
 
-# Upsert stand-in: deliveries up to the target's load time, then a two-week batch.
+# Upsert example: the table as loaded on 1 April, then the deliveries of two weeks.
 UPSERT_TARGET_BEFORE = "2026-04-01 00:00:00"
 UPSERT_BATCH_UNTIL = "2026-04-15 00:00:00"
 
@@ -264,17 +271,12 @@ def upsert_batch(table: DayTable, batch: DataFrame) -> DataFrame:
     days that change are rewritten.
     """
     incremental.assert_unique_keys(batch, KEY)
-    stored = table.read()
-    keys = batch.select(KEY)
-    matched_days = {
-        r[0].isoformat()
-        for r in stored.join(keys, KEY, "left_semi").select(F.to_date("created_at")).distinct().collect()
-        if r[0] is not None
-    }
-    batch_days = {
-        r[0].isoformat() for r in batch.select(F.to_date("created_at")).distinct().collect() if r[0]
-    }
-    days = sorted(matched_days | batch_days)
+    matched = table.read().join(batch.select(KEY), KEY, "left_semi")
+    days = distinct_days(
+        matched.select(F.to_date("created_at").alias("d")).unionByName(
+            batch.select(F.to_date("created_at").alias("d"))
+        )
+    )
     merged = incremental.upsert(table.read_days(days), batch, KEY)
     token = f"upsert-{uuid.uuid4().hex[:12]}"
     table.stage(merged, token, days)

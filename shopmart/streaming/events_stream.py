@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from shopmart.operators import incremental
 from shopmart.operators.staging import STAGED_EVENT_COLUMNS, stage_events
 from shopmart.session import configure, new_work_dir
-from shopmart.sources.day_table import NULL_DAY, DayTable
+from shopmart.plans.events import distinct_days
+from shopmart.sources.day_table import DayTable
 from shopmart.sources.tables import read_source
 
 KEY = "event_id"
@@ -69,19 +70,14 @@ class EventsStreamSink:
                 self.table.stage(batch, token, None)
                 return token
             stored = self.table.read(with_day=True)
-            matched = (
-                stored.select(KEY, self.table.day_col)
-                .join(batch.select(KEY), KEY, "left_semi")
-                .select(self.table.day_col)
-                .distinct()
-                .collect()
+            matched = stored.select(KEY, self.table.day_col).join(
+                batch.select(KEY), KEY, "left_semi"
+            )
+            days = distinct_days(
+                matched.select(F.col(self.table.day_col).alias("d")).unionByName(
+                    batch.select(F.to_date("created_at").alias("d"))
+                )
             )
-            days = {r[0].isoformat() if r[0] else NULL_DAY for r in matched}
-            days |= {
-                r[0].isoformat() if r[0] else NULL_DAY
-                for r in batch.select(F.to_date("created_at")).distinct().collect()
-            }
-            days = sorted(days)
             merged = incremental.newer_wins(self.table.read_days(days), batch, KEY, VERSION)
             self.table.stage(merged, token, days)
         finally:
