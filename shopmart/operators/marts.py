@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from shopmart.functions.scalars import elapsed_days, is_weekend
 
@@ -62,16 +63,22 @@ def column_values(df: DataFrame, col: str, limit: int | None = None) -> DataFram
     """Distinct values of ``col`` with counts, most frequent first.
 
     Ties are broken by value (code-point order, NULL last).  ``rank`` numbers
-    the values from 1.
+    the values from 1.  With a ``limit``, a ranking window keeps each task's
+    top values before the final ordering; without one, the counted values are
+    sorted in range partitions and numbered with ``zipWithIndex``, so no
+    single task ever holds every distinct value.
     """
     counted = df.groupBy(col).agg(F.count(F.lit(1)).alias("occurrences"))
-    # The ranking window runs over the distinct values only, after the
-    # partial aggregation has reduced the rows to one per value.
-    order = Window.orderBy(F.desc("occurrences"), F.asc_nulls_last(col))
-    ranked = counted.select(
-        col, "occurrences", F.row_number().over(order).cast("bigint").alias("rank")
-    )
-    return ranked.where(F.col("rank") <= limit) if limit else ranked
+    order = [F.desc("occurrences"), F.asc_nulls_last(col)]
+    if limit:
+        ranked = counted.select(
+            col, "occurrences", F.row_number().over(Window.orderBy(*order)).cast("bigint").alias("rank")
+        )
+        return ranked.where(F.col("rank") <= limit)
+    ordered = counted.orderBy(*order)
+    schema = StructType(list(ordered.schema.fields) + [StructField("rank", LongType(), False)])
+    numbered = ordered.rdd.zipWithIndex().map(lambda pair: (*pair[0], pair[1] + 1))
+    return df.sparkSession.createDataFrame(numbered, schema)
 
 
 def discover_values(df: DataFrame, col: str, max_values: int = MAX_PIVOT_VALUES) -> list:
