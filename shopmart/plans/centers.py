@@ -178,3 +178,14 @@ def centers_snapshot_run(spark: SparkSession, source_root: str) -> DataFrame:
     first_two = capture_times(captures)[:2]
     path = new_work_dir(spark, "center_snapshot") + "/history"
     return replay_history(spark, captures, path, runs=first_two)
+
+
+def center_lines_by_month(spark: SparkSession, source_root: str) -> DataFrame:
+    """Order lines per month and distribution-center version: each line counts
+    for the center (and the name it had) when the line was created."""
+    from shopmart.functions.scalars import month_start
+
+    lines = lines_with_center_as_of(spark, source_root)
+    return lines.groupBy(
+        month_start("created_at").alias("month"), "distribution_center_id", "center_name"
+    ).agg(F.count(F.lit(1)).alias("lines"))

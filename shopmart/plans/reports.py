@@ -500,3 +500,47 @@ def weekend_sales_share(spark: SparkSession, source_root: str) -> DataFrame:
     # At most two rows per month reach this window.
     month_total = F.sum("revenue").over(Window.partitionBy("month"))
     return per.withColumn("revenue_share", _ratio(F.col("revenue"), month_total))
+
+
+# ---- further reports ---------------------------------------------------------
+
+def order_status_cleanup_report(spark: SparkSession, source_root: str) -> DataFrame:
+    """Raw status spellings with counts and the exported status each one means.
+
+    A spelling maps to an exported status when it equals one after trimming
+    outer white space and ignoring case; ``exact`` tells whether it already
+    is one.  Spellings that match none map to NULL.
+    """
+    from shopmart.plans.suites import ORDER_STATUSES
+
+    configure(spark)
+    orders = read_source(spark, source_root, "shop_orders")
+    counted = orders.groupBy(F.col("status").alias("raw_status")).agg(
+        F.count(F.lit(1)).alias("occurrences")
+    )
+    folded = F.lower(trim_space("raw_status"))
+    canonical = F.lit(None).cast("string")
+    for s in reversed(ORDER_STATUSES):
+        canonical = F.when(folded == s.lower(), F.lit(s)).otherwise(canonical)
+    return counted.select(
+        "raw_status",
+        canonical.alias("canonical_status"),
+        F.col("raw_status").isin(list(ORDER_STATUSES)).alias("exact"),
+        "occurrences",
+    ).withColumn("exact", F.coalesce("exact", F.lit(False)))
+
+
+def conversion_by_campaign_day(spark: SparkSession, source_root: str) -> DataFrame:
+    """Visits, purchasing visits and conversion per campaign tag and visit day."""
+    ev = staged_events(spark, source_root, ["utm_campaign"])
+    visits = sessions.session_flags(ev, {"purchased": _is("purchase")})
+    tagged = ev.where(F.col("utm_campaign").isNotNull()).select("utm_campaign", "session_id").distinct()
+    return (
+        tagged.join(visits, "session_id")
+        .groupBy("utm_campaign", utc_date("started_at").alias("session_date"))
+        .agg(
+            F.count(F.lit(1)).alias("sessions"),
+            F.count_if("purchased").alias("purchasing_sessions"),
+        )
+        .withColumn("conversion_rate", _ratio(F.col("purchasing_sessions"), F.col("sessions")))
+    )

@@ -2,7 +2,7 @@
 
 import pytest
 
-from shopmart.plans import checks, reports
+from shopmart.plans import centers, reports
 from shopmart.plans.sql import load
 from tests.oracle import assert_same_rows
 
@@ -31,6 +31,9 @@ CASES = [
     (reports.return_rate_by_brand, "return_rate_by_brand"),
     (reports.fulfillment_times_by_month, "fulfillment_times_by_month"),
     (reports.weekend_sales_share, "weekend_sales_share"),
+    (reports.order_status_cleanup_report, "order_status_spellings"),
+    (reports.conversion_by_campaign_day, "conversion_by_campaign_day"),
+    (centers.center_lines_by_month, "center_lines_by_month"),
 ]
 
 
