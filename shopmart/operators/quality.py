@@ -3,11 +3,11 @@
 A check describes what a violation is.  ``run_checks`` evaluates a list of them
 over one table with as few passes as possible: every row-level and
 distinct-value check is fused into a single aggregation, key checks take one
-grouped aggregation each, and reference checks one anti-join each.  The result
+grouped aggregation each, and referential checks one anti-join each.  The result
 is one row per check: ``check, severity, failures, status`` where ``status`` is
 ``pass`` when nothing failed and the check's severity otherwise.
 
-Counting rules: not-null, range, expression and reference checks count
+Counting rules: not-null, range, expression and referential checks count
 offending rows; unique and accepted-values checks count distinct offending
 values; the primary-key check counts repeated values plus one for NULL.  NULL
 passes every check except the not-null ones.
@@ -180,7 +180,7 @@ def _keyed(df: DataFrame, chk: Check) -> DataFrame:
     ).select("r.*")
 
 
-def _reference(df: DataFrame, chk: Check) -> DataFrame:
+def _referential(df: DataFrame, chk: Check) -> DataFrame:
     """Rows whose non-NULL key has no parent row (one anti-join)."""
     src = df.where(_expr(chk.where)) if chk.where is not None else df
     parent = chk.parent.select(F.col(chk.parent_field).alias("_parent_key")).distinct()
@@ -208,7 +208,7 @@ def run_checks(df: DataFrame, checks: list[Check], model: str | None = None) ->
         if chk.kind in ("unique", "primary_key"):
             parts.append(_keyed(df, chk))
         elif chk.kind == "relationships":
-            parts.append(_reference(df, chk))
+            parts.append(_referential(df, chk))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -347,7 +347,7 @@ def freshness(
 
 
 def offending_values(df: DataFrame, chk: Check) -> DataFrame:
-    """What a keyed, accepted-values, reference or row-count check reports.
+    """What a keyed, accepted-values, referential or row-count check reports.
 
     * unique: ``(value, occurrences)`` of repeated non-NULL values;
     * primary key: ``(primary_key, occurrences)`` for NULL (all NULLs as one
