@@ -22,6 +22,7 @@ def t(s):
 
 
 def delivery(i, created, ingested, source="Search", utm=None):
+    """A made-up clickstream delivery for the tests."""
     return (i, 1, 1, f"s{i}", t(created), "ip", "c", "st", "1", "b", source, "/cart", "cart", t(ingested), utm)
 
 
@@ -145,6 +146,7 @@ def test_newer_wins_ignores_older_and_repeated_batches(spark):
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, out.collect()))
 
 
+# Distribution centers in these tests are made up.
 CENTER = "id long, name string, latitude double, longitude double"
 
 

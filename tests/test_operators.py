@@ -17,6 +17,7 @@ def ts(s):
 
 @pytest.fixture
 def mart_inputs(spark):
+    # Made-up products, lines and orders for the test.
     products = spark.createDataFrame(
         [(1, 4.0, 10.0, "Men", "a"), (2, 6.0, 20.0, "Women", "b")],
         "product_id long, cost double, retail_price double, department string, brand string",
