@@ -9,6 +9,7 @@ the upstream tables they read first.
 
 from __future__ import annotations
 
+import warnings
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -129,13 +130,24 @@ def build_staged_order_items(wh: Warehouse) -> BuildResult:
     return BuildResult("staged_order_items", table, checks, errors)
 
 
+# Version 1 of staged products is kept beside version 2 until this date.
+PRODUCTS_V1_DEPRECATED_FROM = "2026-12-31"
+
+
 def build_staged_products(wh: Warehouse, version: int = 2) -> BuildResult:
+    if version == 1:
+        warnings.warn(
+            f"staged products version 1 is deprecated from {PRODUCTS_V1_DEPRECATED_FROM}; "
+            "read version 2",
+            DeprecationWarning,
+            stacklevel=2,
+        )
     name = f"staged_products_v{version}"
     table = wh.write(
         staging.stage_products(wh.source("products"), version),
         name,
         f"Staged products, version {version}"
-        + (" (default)." if version == 2 else " (deprecated from 2026-12-31)."),
+        + (" (default)." if version == 2 else f" (deprecated from {PRODUCTS_V1_DEPRECATED_FROM})."),
     )
     checks, errors = wh.record_checks(name, quality.run_checks(table, suites.products_suite()))
     return BuildResult(name, table, checks, errors)
