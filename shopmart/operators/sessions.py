@@ -8,9 +8,9 @@ before the shuffle, so a very long visit never has to sit in one task.
 ``sessionize_by_gap`` splits each user's events into visits at gaps longer than
 a threshold.  A plain window over each user would put one user's whole history
 in one task, and a single monitoring account can produce a large share of all
-events.  Instead the events are windowed per ``(user, hour)`` (the bucket is a parameter); a small
-table of per-bucket first/last times carries the gap across bucket edges and
-the number of visits started before each bucket.
+events.  Instead events are only ordered within ``(user, hour)`` (the bucket is
+a parameter) and reduced to segments; the per-user step runs over segments,
+whose number is bounded by time, not by the number of events.
 """
 
 from __future__ import annotations
@@ -66,39 +66,33 @@ def sessionize_by_gap(
 
     Returns one row per user and visit: ``visit_number`` (1, 2, ... in time
     order), ``started_at``, ``ended_at`` and ``events``.
+
+    Events are ordered within ``(user, bucket)`` only and cut into segments at
+    the gaps; segments are aggregated right away.  A second, small window per
+    user over the segments (at most two per bucket and gap, however many
+    events a user has) joins a bucket's first segment to the previous one when
+    the gap between them is short enough, and numbers the visits.
     """
     gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
     ev = events.select(user, ts, tiebreak).withColumn("_bucket", F.date_trunc(bucket, F.col(ts)))
     in_bucket = Window.partitionBy(user, "_bucket").orderBy(ts, tiebreak)
     running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ev = ev.withColumn("_prev", F.lag(ts).over(in_bucket))
-    ev = ev.withColumn(
-        "_inner_start", (F.col("_prev").isNotNull() & (F.col(ts) > F.col("_prev") + gap)).cast("int")
-    )
-    ev = ev.withColumn("_inner_starts", F.sum("_inner_start").over(running))
-
-    # One row per (user, bucket): bounded by the time span, not by volume.
-    buckets = ev.groupBy(user, "_bucket").agg(
-        F.min(ts).alias("_first_ts"),
-        F.max(ts).alias("_last_ts"),
-        F.sum("_inner_start").alias("_bucket_inner"),
+    prev = F.lag(ts).over(in_bucket)
+    ev = ev.withColumn("_cut", (prev.isNotNull() & (F.col(ts) > prev + gap)).cast("int"))
+    ev = ev.withColumn("_segment", F.sum("_cut").over(running))
+    segments = ev.groupBy(user, "_bucket", "_segment").agg(
+        F.min(ts).alias("_start"), F.max(ts).alias("_end"), F.count(F.lit(1)).alias("_n")
     )
-    by_user = Window.partitionBy(user).orderBy("_bucket")
-    earlier = by_user.rowsBetween(Window.unboundedPreceding, -1)
-    prev_last = F.lag("_last_ts").over(by_user)
-    buckets = buckets.withColumn(
-        "_opens", (prev_last.isNull() | (F.col("_first_ts") > prev_last + gap)).cast("int")
+    by_user = Window.partitionBy(user).orderBy("_bucket", "_segment")
+    prev_end = F.lag("_end").over(by_user)
+    segments = segments.withColumn(
+        "_opens", (prev_end.isNull() | (F.col("_start") > prev_end + gap)).cast("int")
     ).withColumn(
-        "_before",
-        F.coalesce(F.sum(F.col("_opens") + F.col("_bucket_inner")).over(earlier), F.lit(0)),
+        "visit_number",
+        F.sum("_opens").over(by_user.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("bigint"),
     )
-    numbered = ev.join(
-        buckets.select(user, "_bucket", "_opens", "_before"), [user, "_bucket"]
-    ).withColumn(
-        "visit_number", (F.col("_before") + F.col("_opens") + F.col("_inner_starts")).cast("bigint")
-    )
-    return numbered.groupBy(user, "visit_number").agg(
-        F.min(ts).alias("started_at"),
-        F.max(ts).alias("ended_at"),
-        F.count(F.lit(1)).alias("events"),
+    return segments.groupBy(user, "visit_number").agg(
+        F.min("_start").alias("started_at"),
+        F.max("_end").alias("ended_at"),
+        F.sum("_n").cast("bigint").alias("events"),
     )
