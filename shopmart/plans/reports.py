@@ -193,15 +193,21 @@ def redelivery_report(spark: SparkSession, source_root: str) -> DataFrame:
 
 
 def campaign_performance(spark: SparkSession, source_root: str) -> DataFrame:
-    """Visits, purchasing visits and tagged events per campaign tag."""
+    """Visits, purchasing visits and tagged events per campaign tag.
+
+    One aggregation per (visit, tag), untagged events included, gives both the
+    tagged event counts and each visit's purchase flag; the flag is spread over
+    a visit's few tag rows with a small window, so the staged events are
+    computed once.
+    """
     ev = staged_events(spark, source_root, ["utm_campaign"])
-    visits = sessions.session_flags(ev, {"purchased": _is("purchase")}).select(
-        "session_id", "purchased"
+    per = ev.groupBy("session_id", "utm_campaign").agg(
+        F.count(F.lit(1)).alias("_events"),
+        F.max(F.coalesce(_is("purchase"), F.lit(False))).alias("_bought"),
     )
-    tagged = ev.where(F.col("utm_campaign").isNotNull())
-    per_visit = tagged.groupBy("utm_campaign", "session_id").agg(F.count(F.lit(1)).alias("_events"))
+    per = per.withColumn("purchased", F.max("_bought").over(Window.partitionBy("session_id")))
     return (
-        per_visit.join(visits, "session_id")
+        per.where(F.col("utm_campaign").isNotNull())
         .groupBy("utm_campaign")
         .agg(
             F.count(F.lit(1)).alias("sessions"),
