@@ -537,12 +537,19 @@ def order_status_cleanup_report(spark: SparkSession, source_root: str) -> DataFr
 
 
 def conversion_by_campaign_day(spark: SparkSession, source_root: str) -> DataFrame:
-    """Visits, purchasing visits and conversion per campaign tag and visit day."""
+    """Visits, purchasing visits and conversion per campaign tag and visit day
+    (the day of the visit's first event)."""
     ev = staged_events(spark, source_root, ["utm_campaign"])
-    visits = sessions.session_flags(ev, {"purchased": _is("purchase")})
-    tagged = ev.where(F.col("utm_campaign").isNotNull()).select("utm_campaign", "session_id").distinct()
+    per = ev.groupBy("session_id", "utm_campaign").agg(
+        F.min("created_at").alias("_first"),
+        F.max(F.coalesce(_is("purchase"), F.lit(False))).alias("_bought"),
+    )
+    visit = Window.partitionBy("session_id")
+    per = per.withColumn("started_at", F.min("_first").over(visit)).withColumn(
+        "purchased", F.max("_bought").over(visit)
+    )
     return (
-        tagged.join(visits, "session_id")
+        per.where(F.col("utm_campaign").isNotNull())
         .groupBy("utm_campaign", utc_date("started_at").alias("session_date"))
         .agg(
             F.count(F.lit(1)).alias("sessions"),
