@@ -145,34 +145,38 @@ def return_risk_model(spark: SparkSession, source_root: str) -> DataFrame:
 # ---- purchase propensity -----------------------------------------------------
 
 def visit_features(spark: SparkSession, source_root: str, train_before: str = TRAIN_BEFORE) -> DataFrame:
-    """One row per visit: what was seen before its first purchase, and the label."""
+    """One row per visit: what was seen before its first purchase, and the label.
+
+    The first purchase of each visit is one small aggregate; a single pass over
+    the events with that attached computes every feature with conditional
+    aggregates.
+    """
     ev = staged_events(spark, source_root)
     first_buy = ev.where(F.col("event_type") == "purchase").groupBy("session_id").agg(
         F.min(F.struct("created_at", "event_id")).alias("_buy")
     )
-    seen = ev.join(first_buy, "session_id", "left").where(
-        F.col("_buy").isNull() | (F.struct("created_at", "event_id") < F.col("_buy"))
-    )
-    visits = ev.groupBy("session_id").agg(
+    joined = ev.join(first_buy, "session_id", "left")
+    before = F.col("_buy").isNull() | (F.struct("created_at", "event_id") < F.col("_buy"))
+    seen_ts = F.when(before, F.col("created_at").cast("timestamp"))
+
+    def seen(kind: str):
+        return F.count_if(before & (F.col("event_type") == kind)).cast("double")
+
+    visits = joined.groupBy("session_id").agg(
         F.min("created_at").alias("started_at"),
-        F.max((F.col("event_type") == "purchase").cast("int")).cast("boolean").alias("purchased"),
+        F.max(F.col("_buy").isNotNull()).alias("purchased"),
         F.min_by("traffic_source", F.struct("sequence_number", "event_id")).alias("landing_source"),
         F.min_by("browser", F.struct("sequence_number", "event_id")).alias("browser"),
         F.max(F.col("user_id").isNotNull().cast("double")).alias("signed_in"),
+        F.count_if(before).cast("double").alias("events_seen"),
+        seen("product").alias("product_views"),
+        seen("department").alias("department_views"),
+        seen("cart").alias("cart_events"),
+        ((F.unix_micros(F.max(seen_ts)) - F.unix_micros(F.min(seen_ts))) / 6e7).alias("minutes_seen"),
     )
-    before = seen.groupBy("session_id").agg(
-        F.count(F.lit(1)).cast("double").alias("events_seen"),
-        F.count_if(F.col("event_type") == "product").cast("double").alias("product_views"),
-        F.count_if(F.col("event_type") == "department").cast("double").alias("department_views"),
-        F.count_if(F.col("event_type") == "cart").cast("double").alias("cart_events"),
-        (
-            (F.unix_micros(F.max("created_at").cast("timestamp")) - F.unix_micros(F.min("created_at").cast("timestamp")))
-            / 6e7
-        ).alias("minutes_seen"),
+    return visits.withColumn("in_training", _cut("started_at", train_before)).withColumn(
+        "has_cart", (F.coalesce(F.col("cart_events"), F.lit(0.0)) > 0).cast("double")
     )
-    return visits.join(before, "session_id", "left").withColumn(
-        "in_training", _cut("started_at", train_before)
-    ).withColumn("has_cart", (F.coalesce(F.col("cart_events"), F.lit(0.0)) > 0).cast("double"))
 
 
 VISIT_NUMERIC = [
