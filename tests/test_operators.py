@@ -238,3 +238,34 @@ def test_overwrite_keeps_descriptions(spark, tmp_path):
     assert [tuple(r) for r in back.collect()] == [(2,)]
     assert back.schema["order_id"].metadata["comment"] == "Order key."
     assert table_description(spark, path)["description"] == "Staged orders."
+
+
+def test_as_of_join_paths_agree(spark):
+    from shopmart.operators.asof import as_of_join
+
+    # Made-up lines and center versions for the test, including a gap before
+    # the first version, an open version and an unknown center.
+    lines = spark.createDataFrame(
+        [(1, 10, ts("2024-01-01 00:00:00")), (2, 10, ts("2024-01-05 12:00:00")),
+         (3, 10, ts("2024-01-10 00:00:00")), (4, 10, ts("2024-02-01 00:00:00")),
+         (5, 20, ts("2024-01-03 00:00:00")), (6, None, ts("2024-01-03 00:00:00")),
+         (7, 10, ts("2023-12-31 23:59:59"))],
+        "line long, center long, at timestamp_ntz",
+    )
+    versions = spark.createDataFrame(
+        [(10, "a", ts("2024-01-01 00:00:00"), ts("2024-01-10 00:00:00")),
+         (10, "b", ts("2024-01-10 00:00:00"), None)],
+        "k long, name string, valid_from timestamp_ntz, valid_to timestamp_ntz",
+    )
+    small = as_of_join(lines, versions, "center", "k", "at")
+    bucketed = as_of_join(lines, versions, "center", "k", "at", broadcast_max_rows=0)
+    want = {1: "a", 2: "a", 3: "b", 4: "b", 5: None, 6: None, 7: None}
+    for df in (small, bucketed):
+        assert {r["line"]: r["name"] for r in df.collect()} == want
+        assert df.count() == 7
+
+
+def test_column_values_limit(spark):
+    df = spark.createDataFrame([("b",), ("a",), ("a",), (None,), ("b",), ("c",)], "s string")
+    got = [tuple(r) for r in marts.column_values(df, "s", limit=2).orderBy("rank").collect()]
+    assert got == [("a", 2, 1), ("b", 2, 2)]
