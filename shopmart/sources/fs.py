@@ -39,9 +39,6 @@ class FileSystem:
         if not self._fs(src).rename(self._path(src), self._path(dst)):
             raise OSError(f"could not move {src} to {dst}")
 
-    def delete(self, path: str) -> None:
-        self._fs(path).delete(self._path(path), True)
-
     def list_dirs(self, path: str) -> list[str]:
         if not self.exists(path):
             return []
