@@ -3,7 +3,7 @@
 Layout::
 
     <path>/_manifest.json                 schema and the folder of every live day
-    <path>/_data/<run>/_day=YYYY-MM-DD/   files a run wrote for one day
+    <path>/_data/<run>/<attempt>/_day=YYYY-MM-DD/   files a run wrote for one day
     <path>/_runs/<run>/plan.json          what the run replaces
 
 A run writes the complete new content of every day it touches into its own
@@ -27,6 +27,7 @@ One writer at a time is assumed.
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -155,7 +156,9 @@ class DayTable:
         ``days`` lists the days whose content ``df`` replaces (days of ``days``
         absent from ``df`` become empty).  ``None`` replaces the whole table.
         """
-        data_rel = f"_data/{token}"
+        # A fresh folder per attempt: a run staged again after a stop never
+        # writes over files of an earlier attempt.
+        data_rel = f"_data/{token}/{uuid.uuid4().hex[:12]}"
         out = df.withColumn(self.day_col, F.to_date(F.col(self.ts_col))).withColumn(
             PART, F.col(self.day_col)
         )
@@ -163,7 +166,7 @@ class DayTable:
         # heavy day is split across tasks instead of landing on one.
         (
             out.hint("rebalance", PART)
-            .write.mode("overwrite")
+            .write.mode("error")
             .partitionBy(PART)
             .parquet(f"{self.path}/{data_rel}")
         )
