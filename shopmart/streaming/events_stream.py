@@ -169,13 +169,13 @@ def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame | None:
     return None
 
 
-def hourly_event_counts_stream(spark: SparkSession, source_root: str) -> DataFrame:
-    """Hourly counts from the delivery stream: windows emitted once final, plus
-    the windows still open when the stream has caught up."""
-    configure(spark)
-    schema = read_source(spark, source_root, "web_events").schema
-    work = new_work_dir(spark, "hourly_event_counts")
-    stream = delivery_stream(spark, _source_glob(source_root, "web_events"), schema)
+def run_hourly_counts(spark: SparkSession, stream: DataFrame, work: str) -> DataFrame:
+    """Run the hourly count over what the stream has delivered so far.
+
+    Progress and state live in ``work/checkpoint``: running again with the same
+    folder after more deliveries arrived continues where the last run stopped.
+    Returns the windows emitted as final plus those still open.
+    """
     query = (
         _as_rows(hourly_counts(stream))
         .writeStream.outputMode("append")
@@ -191,3 +191,13 @@ def hourly_event_counts_stream(spark: SparkSession, source_root: str) -> DataFra
     ).parquet(f"{work}/final_windows")
     pending = open_windows(spark, f"{work}/checkpoint")
     return final if pending is None else final.unionByName(_as_rows(pending))
+
+
+def hourly_event_counts_stream(spark: SparkSession, source_root: str) -> DataFrame:
+    """Hourly counts from the delivery stream: windows emitted once final, plus
+    the windows still open when the stream has caught up."""
+    configure(spark)
+    schema = read_source(spark, source_root, "web_events").schema
+    work = new_work_dir(spark, "hourly_event_counts")
+    stream = delivery_stream(spark, _source_glob(source_root, "web_events"), schema)
+    return run_hourly_counts(spark, stream, work)

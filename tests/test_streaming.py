@@ -40,3 +40,23 @@ def test_streamed_visit_scores_equal_batch_scores(spark, sf001):
         | (F.abs(F.col("s.purchase_probability") - F.col("b.purchase_probability")) > 1e-9)
     )
     assert diff.count() == 0
+
+
+def test_hourly_counts_resume_after_a_stop(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+
+    raw = spark.read.parquet(f"{sf001}/web_events.parquet")
+    cut = F.lit("2026-03-15 00:00:00").cast("timestamp_ntz")
+    source = str(tmp_path / "deliveries")
+    work = str(tmp_path / "work")
+    raw.where(F.col("ingested_at") < cut).write.parquet(f"{source}/early")
+    glob = f"{source}/*/*.parquet"
+    first = events_stream.run_hourly_counts(
+        spark, events_stream.delivery_stream(spark, glob, raw.schema, 2), work
+    )
+    assert first.count() > 0
+    raw.where(F.col("ingested_at") >= cut).write.parquet(f"{source}/late")
+    resumed = events_stream.run_hourly_counts(
+        spark, events_stream.delivery_stream(spark, glob, raw.schema, 2), work
+    )
+    assert_same_rows(resumed, load("hourly_event_counts"), sf001)
