@@ -63,9 +63,11 @@ class ProductionBuild:
     def log(self) -> dict:
         return self.fs.read_json(self.log_path) or {}
 
-    def _record(self, name: str, outcome: str, error_checks: int) -> None:
+    def _record(self, name: str, outcome: str, error_checks: int, error: str | None = None) -> None:
         entries = self.log()
         entries[name] = {"outcome": outcome, "error_checks": int(error_checks)}
+        if error:
+            entries[name]["error"] = error
         self.fs.write_json(self.log_path, entries)
 
     # ---- steps ----
@@ -136,23 +138,29 @@ class ProductionBuild:
             if resume and done and done["outcome"] == SUCCESS:
                 outcomes[step.name] = SUCCESS
                 self._record(step.name, SUCCESS, done["error_checks"])
-                rows.append({"step": step.name, **done, "rerun": False})
+                rows.append({
+                    "step": step.name, "outcome": SUCCESS,
+                    "error_checks": done["error_checks"], "rerun": False,
+                })
                 continue
             if select is not None and step.name not in select:
                 continue
             blocked = stop_all or any(outcomes.get(r) in (FAILED, SKIPPED) for r in step.reads)
+            message = None
             if blocked:
                 outcome, errors = SKIPPED, 0
             else:
                 try:
                     errors = self._run_step(step.name)
                     outcome = FAILED if errors else SUCCESS
-                except Exception:
-                    outcome, errors = FAILED, 0
+                except Exception as exc:
+                    # A step that raises fails like one whose error checks fail;
+                    # the message is kept in the build log.
+                    outcome, errors, message = FAILED, 0, f"{type(exc).__name__}: {exc}"[:2000]
             if step.name == "events_freshness_check" and outcome == FAILED:
                 stop_all = True
             outcomes[step.name] = outcome
-            self._record(step.name, outcome, errors)
+            self._record(step.name, outcome, errors, message)
             rows.append({"step": step.name, "outcome": outcome, "error_checks": errors, "rerun": True})
         return rows
 
