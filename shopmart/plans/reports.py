@@ -557,3 +557,47 @@ def conversion_by_campaign_day(spark: SparkSession, source_root: str) -> DataFra
         )
         .withColumn("conversion_rate", _ratio(F.col("purchasing_sessions"), F.col("sessions")))
     )
+
+
+# Events per ordering bucket of a visit; a visit longer than this is ordered in
+# pieces, so no single visit has to be sorted in one task.
+TRANSITION_BUCKET = 1000
+
+
+def page_transitions(events: DataFrame, bucket: int = TRANSITION_BUCKET) -> DataFrame:
+    """Counts of moves from one event type to the next within visits, in
+    ``(sequence_number, event_id)`` order.
+
+    Events are ordered only within ``(visit, sequence_number // bucket)``; the
+    move across a bucket edge comes from a small per-bucket table of first and
+    last event types.
+    """
+    ev = events.select(
+        "session_id", "sequence_number", "event_id", "event_type",
+        F.floor(F.col("sequence_number") / bucket).alias("_b"),
+    )
+    order = ["sequence_number", "event_id"]
+    w = Window.partitionBy("session_id", "_b").orderBy(*order)
+    inner = ev.select(
+        F.lag("event_type").over(w).alias("from_type"),
+        F.col("event_type").alias("to_type"),
+        F.lag("event_id").over(w).alias("_prev_id"),
+    ).where(F.col("_prev_id").isNotNull()).drop("_prev_id")
+    ends = ev.groupBy("session_id", "_b").agg(
+        F.min_by("event_type", F.struct(*order)).alias("_first"),
+        F.max_by("event_type", F.struct(*order)).alias("_last"),
+    )
+    by_visit = Window.partitionBy("session_id").orderBy("_b")
+    edges = ends.select(
+        F.lag("_last").over(by_visit).alias("from_type"),
+        F.col("_first").alias("to_type"),
+        F.lag("_b").over(by_visit).alias("_prev"),
+    ).where(F.col("_prev").isNotNull()).drop("_prev")
+    return inner.unionByName(edges).groupBy("from_type", "to_type").agg(
+        F.count(F.lit(1)).alias("transitions")
+    )
+
+
+def page_transition_report(spark: SparkSession, source_root: str) -> DataFrame:
+    """Moves from one event type to the next within visits, with counts."""
+    return page_transitions(staged_events(spark, source_root))

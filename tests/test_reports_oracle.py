@@ -34,9 +34,16 @@ CASES = [
     (reports.order_status_cleanup_report, "order_status_spellings"),
     (reports.conversion_by_campaign_day, "conversion_by_campaign_day"),
     (centers.center_lines_by_month, "center_lines_by_month"),
+    (reports.page_transition_report, "page_transitions"),
 ]
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[1] for c in CASES])
 def test_job_matches_sql(spark, sf001, job, sql):
     assert_same_rows(job(spark, sf001), load(sql), sf001)
+
+
+def test_page_transitions_do_not_depend_on_the_bucket(spark, sf001):
+    events = reports.staged_events(spark, sf001)
+    small = reports.page_transitions(events, bucket=2)
+    assert_same_rows(small, load("page_transitions"), sf001)
