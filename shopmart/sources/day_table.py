@@ -7,7 +7,7 @@ Layout::
     <path>/_runs/<run>/plan.json          what the run replaces
 
 A run writes the complete new content of every day it touches into its own
-``_data/<run>`` folder and records its plan.  Publishing then writes a new
+``_data/<run>/<attempt>`` folder and records its plan.  Publishing writes a new
 manifest in which those days point at the run's folders (days the run emptied
 are dropped) and every other day keeps its folder.  The manifest is replaced
 in one atomic move, so readers see either the whole run or none of it, and
