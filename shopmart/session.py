@@ -2,8 +2,8 @@
 
 Every job writes its tables below one shared folder.  On a cluster that folder
 is the one named by ``spark.checkpoint.dir`` (it must be visible to all
-executors); when the session names none, the SQL warehouse folder is used and
-registered as the checkpoint folder, so lineage cuts land there too.
+executors); when a local session names none, a folder below the SQL warehouse is used
+and registered as the checkpoint folder, so lineage cuts land there too.
 """
 
 from __future__ import annotations
@@ -38,15 +38,26 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder for job outputs, taken from ``spark.checkpoint.dir``."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared folder for job outputs.
+
+    ``spark.checkpoint.dir`` names it; else the checkpoint folder already set on the
+    session's context, else a folder below the SQL warehouse.  On a cluster the last one
+    must not be local to one machine, so a local warehouse path is refused there.
+    """
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+        local = root.startswith(("file:", "/")) and not spark.conf.get(
+            "spark.hadoop.fs.defaultFS", "file:///"
+        ).startswith("hdfs")
+        if local and not context.master.startswith("local"):
+            raise ValueError(
+                "Jobs store tables that every executor must see. Set spark.checkpoint.dir to a "
+                f"folder shared by the cluster; {root} is local to one machine."
+            )
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
