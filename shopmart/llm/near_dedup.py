@@ -4,7 +4,9 @@ Every text's set of word shingles gets a MinHash signature.  A tree of the fores
 order of all signatures, by its own sequence of hash values.  Texts with a long common prefix
 lie side by side there and are candidates; where a region of an order is crowded, a longer
 prefix is asked for, so that no text meets a whole crowd.  Candidates are compared on
-their full shingle sets, and confirmed links join texts into components.
+their full shingle sets, and confirmed links join texts into components.  Texts that stay
+outside the main component of their region are then looked up among all sets, exactly, so
+that a crowd hides no link.
 
 Texts with equal shingle sets are one class with one member in the forest, so thousands of
 copies cost no more than one.
@@ -69,12 +71,11 @@ def sign(docs: DataFrame, width: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(read, schema)
 
 
-def candidate_pairs(signed: DataFrame) -> DataFrame:
-    """Pairs ``a`` > ``b`` of texts that are neighbours in some order of the forest.
+def forest_regions(signed: DataFrame) -> DataFrame:
+    """Where texts share a prefix with others: one row per text and region.
 
-    ``signed`` has ``doc_id`` and ``signature``.  In every region, that is a set of texts with
-    a common prefix, each text meets its neighbour in the order, which shares the longest
-    prefix, and the region's first text.
+    ``signed`` has ``doc_id`` and ``signature``.  Returns ``doc_id``, ``region``, ``next`` (what
+    follows the prefix), ``first`` (the region's smallest id) and ``texts`` (its size).
     """
     labels = [
         F.struct(
@@ -84,11 +85,19 @@ def candidate_pairs(signed: DataFrame) -> DataFrame:
         for tree in range(TREES)
     ]
     places = signed.select("doc_id", F.explode(F.array(*labels)).alias("at")).select("doc_id", "at.*")
-    regions = places.groupBy("region").agg(F.min("doc_id").alias("first"), F.count("*").alias("texts")).where("texts > 1")
-    shared = places.join(regions, "region")
+    regions = places.groupBy("region").agg(F.min("doc_id").alias("first"), F.count("*").alias("texts"))
+    return places.join(regions.where("texts > 1"), "region")
+
+
+def candidate_pairs(places: DataFrame) -> DataFrame:
+    """Pairs ``a`` > ``b`` of texts that are neighbours in some order of the forest.
+
+    In every region, each text meets its neighbour in the order, which shares the longest
+    prefix, and the region's first text.
+    """
     deeper = F.when(F.col("texts") > CROWD, F.xxhash64("region", "next")).otherwise(F.col("region"))
     order = Window.partitionBy("part").orderBy("next", "doc_id")
-    near = shared.withColumn("part", deeper).withColumn("neighbour", F.lag("doc_id").over(order))
+    near = places.withColumn("part", deeper).withColumn("neighbour", F.lag("doc_id").over(order))
     others = F.explode(F.array_distinct(F.array("first", "neighbour"))).alias("other")
     return (
         near.select("doc_id", others)
@@ -98,6 +107,69 @@ def candidate_pairs(signed: DataFrame) -> DataFrame:
     )
 
 
+def stragglers(places: DataFrame, components: DataFrame) -> DataFrame:
+    """Texts that did not join the largest component of a region of four texts or more.
+
+    In smaller regions every text has met every other one.
+    """
+    found = places.where("texts > 3").join(components, F.col("doc_id") == F.col("node"), "left")
+    found = found.select("region", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    sizes = found.groupBy("region", "component").count()
+    largest = sizes.groupBy("region").agg(F.max_by("component", F.struct("count", "component")).alias("main"))
+    return found.join(largest, "region").where("component <> main").select("doc_id").distinct()
+
+
+def _set_blocks(sets: DataFrame, most_hashes: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Sets in blocks of bounded size: ids, sizes, and all hashes with their set's number, sorted."""
+    ids, found, size = [], [], 0
+    for row in sets.toLocalIterator():
+        ids.append(row["doc_id"])
+        found.append(np.array(row["shingles"], dtype=np.int64))
+        size += len(found[-1])
+        if size >= most_hashes:
+            yield _index(ids, found)
+            ids, found, size = [], [], 0
+    if ids:
+        yield _index(ids, found)
+
+
+def _index(ids: list[int], found: list[np.ndarray]) -> tuple[np.ndarray, ...]:
+    sizes = np.array([len(x) for x in found])
+    hashes, owners = np.concatenate(found), np.repeat(np.arange(len(found), dtype=np.int32), sizes)
+    order = np.argsort(hashes, kind="stable")
+    return np.array(ids, dtype=np.int64), sizes, hashes[order], owners[order]
+
+
+def links_of(queries: DataFrame, sets: DataFrame, percent: int, block_hashes: int = 4_000_000) -> DataFrame:
+    """All links between the query sets and any set, by exact counts of common shingles.
+
+    The queries are read in blocks of bounded size; every set is looked up in a block once.
+    """
+    links = None
+    for block in _set_blocks(queries, block_hashes):
+        shared = broadcast(sets.sparkSession, block)
+
+        def look_up(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            ids, sizes, hashes, owners = shared.value
+            for batch in batches:
+                a, b = [], []
+                for doc_id, own in zip(batch["doc_id"].to_pylist(), batch["shingles"], strict=True):
+                    own = own.values.to_numpy()
+                    first, last = np.searchsorted(hashes, own, "left"), np.searchsorted(hashes, own, "right")
+                    counts = last - first
+                    hits = np.repeat(last - np.cumsum(counts), counts) + np.arange(counts.sum())
+                    both = np.bincount(owners[hits], minlength=len(ids))
+                    linked = ids[both * 100 >= (sizes + len(own) - both) * percent]
+                    a.extend([doc_id] * len(linked))
+                    b.extend(linked.tolist())
+                yield pa.record_batch({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+        # One link of a query to every other component would do; stored, blocks are freed.
+        found = store(sets.mapInArrow(look_up, "a long, b long").where("a <> b"), "straggler-links")
+        links = found if links is None else links.union(found)
+    return links if links is not None else sets.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b")).limit(0)
+
+
 def shingle_sets(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
     """The full shingle sets of the rows whose ``doc_id`` is in ``ids``."""
     wanted = broadcast(docs.sparkSession, HashFilter.of(ids.select(F.xxhash64("doc_id"))))
@@ -142,10 +214,14 @@ def find_near_copies(docs: DataFrame, percent: int = 80, width: int = 5) -> Data
     with_words = signed.where("n_shingles > 0 and doc_id is not null")
     classes = store(with_words.groupBy("set_key").agg(F.min("doc_id").alias("doc_id")), "classes")
     one_each = with_words.join(classes, ["set_key", "doc_id"], "left_semi").dropDuplicates(["doc_id"])
-    pairs = store(candidate_pairs(one_each.select("doc_id", "signature")), "candidates")
+    places = store(forest_regions(one_each.select("doc_id", "signature")), "forest")
+    pairs = store(candidate_pairs(places), "candidates")
     ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    sets = store(shingle_sets(docs, ids, width), "shingle-sets").dropDuplicates(["doc_id"])
-    components = connected_components(confirm(pairs, sets, percent))
+    sets = store(shingle_sets(docs, ids, width).dropDuplicates(["doc_id"]), "shingle-sets")
+    links = store(confirm(pairs, sets, percent), "confirmed")
+    late = stragglers(places, connected_components(links))
+    more = links_of(sets.join(late, "doc_id", "left_semi"), sets, percent)
+    components = connected_components(links.union(more))
     of_class = (
         classes.join(components, classes["doc_id"] == components["node"], "left")
         .select("set_key", F.coalesce("component", "doc_id").alias("component_id"))
