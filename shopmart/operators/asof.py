@@ -1,11 +1,9 @@
 """As-of (validity range) join: attach the version valid at each row's time.
 
 The right side holds versions ``[valid_from, valid_to)`` per key (``valid_to``
-NULL for the open version).  When the version table is small enough, counted
-before it is used, it is broadcast and no side is shuffled.  Otherwise each
-version is replicated to every day its validity touches and the join runs on
-``(key, day)``, so a key with many rows on the left is spread over days rather
-than sent to one task.
+NULL for the open version).  It is one equi-join on the key with the validity
+range as a further condition, so Spark chooses a broadcast or a sort-merge join
+by the measured size and splits a key with very many rows.
 """
 
 from __future__ import annotations
@@ -13,9 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Version tables up to this many rows are broadcast to every task.
-BROADCAST_MAX_ROWS = 2_000_000
-
 
 def as_of_join(
     left: DataFrame,
@@ -25,7 +20,6 @@ def as_of_join(
     ts: str,
     valid_from: str = "valid_from",
     valid_to: str = "valid_to",
-    broadcast_max_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Left rows with the columns of the version covering ``ts`` (or NULLs)."""
     covers = (
@@ -33,18 +27,4 @@ def as_of_join(
         & (F.col(ts) >= F.col(valid_from))
         & (F.col(valid_to).isNull() | (F.col(ts) < F.col(valid_to)))
     )
-    if right.count() <= broadcast_max_rows:
-        return left.join(F.broadcast(right), covers, "left")
-    last_day = left.agg(F.max(F.to_date(ts))).first()[0]
-    days = right.withColumn(
-        "_day",
-        F.explode(
-            F.sequence(
-                F.to_date(valid_from),
-                F.coalesce(F.to_date(valid_to), F.greatest(F.lit(last_day), F.to_date(valid_from))),
-            )
-        ),
-    )
-    keyed = left.withColumn("_day", F.to_date(ts))
-    cond = covers & (keyed["_day"] == days["_day"])
-    return keyed.join(days, cond, "left").drop(days["_day"]).drop(keyed["_day"])
+    return left.join(right, covers, "left")

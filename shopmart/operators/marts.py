@@ -15,10 +15,6 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from shopmart.functions.scalars import elapsed_days, is_weekend
 
-# Most distinct values a data-driven column list may hold; more is an error
-# rather than a silent cut.
-MAX_PIVOT_VALUES = 200
-
 
 def with_item_margins(df: DataFrame) -> DataFrame:
     """Line profit (price paid - cost) and discount (retail - price paid)."""
@@ -81,22 +77,19 @@ def column_values(df: DataFrame, col: str, limit: int | None = None) -> DataFram
     return df.sparkSession.createDataFrame(numbered, schema)
 
 
-def discover_values(df: DataFrame, col: str, max_values: int = MAX_PIVOT_VALUES) -> list:
+def discover_values(df: DataFrame, col: str) -> list:
     """Non-NULL distinct values of ``col``, most frequent first, as a list.
 
-    One small aggregate is collected; it is bounded by ``max_values`` and an
-    error is raised beyond it instead of silently dropping values.
+    The values become column names, so ``col`` should be one with few of them;
+    a table's contract then rejects columns it does not know.
     """
     counted = (
         df.where(F.col(col).isNotNull())
         .groupBy(col)
         .agg(F.count(F.lit(1)).alias("n"))
         .orderBy(F.desc("n"), F.asc(col))
-        .limit(max_values + 1)
         .collect()
     )
-    if len(counted) > max_values:
-        raise ValueError(f"{col} has more than {max_values} distinct values")
     return [r[0] for r in counted]
 
 

@@ -19,7 +19,7 @@ from shopmart.operators import marts, quality, staging
 from shopmart.plans import contracts, suites
 from shopmart.session import configure, new_work_dir
 from shopmart.sources.fs import FileSystem
-from shopmart.sources.tables import read_source, write_table
+from shopmart.sources.tables import read_source, table_exists, write_table
 
 MART_DESCRIPTION = (
     "One row per order: lifecycle times, weekend flag, line totals, sales per "
@@ -74,7 +74,7 @@ class Warehouse:
         return f"{self.out_root}/{name}"
 
     def exists(self, name: str) -> bool:
-        return FileSystem(self.spark).exists(self.path(name))
+        return table_exists(self.spark, self.path(name))
 
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))

@@ -9,8 +9,7 @@ from shopmart.operators import history, quality
 from shopmart.operators.asof import as_of_join
 from shopmart.plans import contracts, suites
 from shopmart.session import configure, new_work_dir
-from shopmart.sources.fs import FileSystem
-from shopmart.sources.tables import load_csv, read_source, write_table
+from shopmart.sources.tables import load_csv, read_source, table_exists, write_table
 
 KEY = "id"
 TRACKED = ("name", "latitude", "longitude")
@@ -55,10 +54,9 @@ class CenterHistory:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.fs = FileSystem(spark)
 
     def exists(self) -> bool:
-        return self.fs.exists(self.path)
+        return table_exists(self.spark, self.path)
 
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.path)

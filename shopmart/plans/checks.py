@@ -138,3 +138,11 @@ def quality_report(spark: SparkSession, source_root: str) -> DataFrame:
     report = full_suite(wh, seed, stored_events)
     write_table(report, wh.path("_quality/report"))
     return spark.read.parquet(wh.path("_quality/report"))
+
+
+def checked_quality_report(spark: SparkSession, source_root: str) -> DataFrame:
+    """The stored quality report, for scheduled runs: raises after storing it
+    when an error-level check failed; warnings do not stop a run."""
+    report = quality_report(spark, source_root)
+    quality.gate(report)
+    return report

@@ -81,9 +81,12 @@ class EventsLoad:
         self.extra_columns = tuple(extra_columns)
 
     def token(self, as_of, full_refresh: bool) -> str:
-        """Run id: one per ``as_of`` (and refresh mode and added columns), so a
-        run started again after a stop finds and finishes its staged output."""
+        """Run id: one per ``as_of`` and added columns, so a run started again
+        after a stop finds and finishes its staged output.  A full refresh
+        ignores what is stored and gets an id of its own each time."""
         stamp = as_of.strftime("%Y%m%dT%H%M%S%f") if as_of else "all"
+        if full_refresh:
+            stamp += f"-{uuid.uuid4().hex[:12]}"
         extra = ("+" + "+".join(self.extra_columns)) if self.extra_columns else ""
         return f"{'refresh' if full_refresh else 'run'}-{stamp}{extra}"
 
@@ -96,16 +99,21 @@ class EventsLoad:
         """Compute and stage the run's new day contents; returns the run token.
 
         A run already staged or finished under the same token is not
-        computed again.
+        computed again.  One that is older than what the table has seen reads
+        its source as of the newest run, so it never brings back old deliveries.
         """
         as_of = as_timestamp(as_of)
         token = self.token(as_of, full_refresh)
         if self.table.run_state(token) is not None:
             return token
         full = full_refresh or not self.table.exists() or not self.table.days()
+        seen = as_timestamp((self.table.manifest() or {}).get("as_of"))
+        if not full and seen is not None:
+            as_of = max(as_of, seen)
         visible = self.visible(deliveries, as_of)
+        stamp = as_of.isoformat(sep=" ") if as_of else None
         if full:
-            self.table.stage(staged_latest(visible, self.extra_columns), token, None)
+            self.table.stage(staged_latest(visible, self.extra_columns), token, None, stamp)
             return token
         latest = self.table.latest_ts()
         cutoff = latest - self.lookback
@@ -117,7 +125,7 @@ class EventsLoad:
             days = self.touched_days(batch, bound)
             target = self.table.read_days(days)
             content = incremental.merge(target, batch, KEY, "created_at", bound)
-            self.table.stage(content, token, days)
+            self.table.stage(content, token, days, stamp)
         finally:
             batch.unpersist()
         return token
@@ -267,16 +275,12 @@ UPSERT_BATCH_UNTIL = "2026-04-15 00:00:00"
 def upsert_batch(table: DayTable, batch: DataFrame) -> DataFrame:
     """Apply ``batch`` to the stored table with an unbounded keyed upsert.
 
-    Every stored day is read (an unbounded upsert can match any age); only
-    days that change are rewritten.
+    An event keeps its ``created_at`` over all deliveries, so its stored row,
+    however old, lies in the day of the new one: only the batch's days are read
+    and rewritten.
     """
     incremental.assert_unique_keys(batch, KEY)
-    matched = table.read().join(batch.select(KEY), KEY, "left_semi")
-    days = distinct_days(
-        matched.select(F.to_date("created_at").alias("d")).unionByName(
-            batch.select(F.to_date("created_at").alias("d"))
-        )
-    )
+    days = distinct_days(batch.select(F.to_date("created_at").alias("d")))
     merged = incremental.upsert(table.read_days(days), batch, KEY)
     token = f"upsert-{uuid.uuid4().hex[:12]}"
     table.stage(merged, token, days)

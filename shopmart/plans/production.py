@@ -179,3 +179,19 @@ def production_build(spark: SparkSession, source_root: str) -> DataFrame:
     """The nightly build at 2026-05-01 06:00 into a fresh warehouse."""
     build = ProductionBuild(spark, source_root, new_work_dir(spark, "production"), NIGHTLY_AS_OF)
     return outcome_table(spark, build.run())
+
+
+class BuildError(RuntimeError):
+    """Raised by ``nightly_run`` when a step failed or was skipped."""
+
+
+def nightly_run(build: ProductionBuild) -> list[dict]:
+    """Run all steps and signal failure to whoever started the run.
+
+    Every outcome is recorded first, so ``retry`` can pick up from there.
+    """
+    rows = build.run()
+    open_steps = [f"{r['step']} ({r['outcome']})" for r in rows if r["outcome"] != SUCCESS]
+    if open_steps:
+        raise BuildError("steps without success: " + ", ".join(open_steps))
+    return rows

@@ -53,7 +53,7 @@ def mart_orders(spark: SparkSession, source_root: str) -> DataFrame:
     orders = staging.stage_orders(read_source(spark, source_root, "shop_orders"))
     items = staging.stage_order_items(read_source(spark, source_root, "order_items"))
     products = staging.stage_products(read_source(spark, source_root, "products"))
-    mart = marts.dim_orders(orders, marts.enrich_items(items, products))
+    mart = marts.dim_orders(orders, marts.enrich_items(items, products), departments=[])
     return mart.dropDuplicates(["order_id"])
 
 

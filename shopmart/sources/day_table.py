@@ -13,7 +13,8 @@ are dropped) and every other day keeps its folder.  The manifest is replaced
 in one atomic move, so readers see either the whole run or none of it, and
 days outside the run keep their files.  A run that stops before publishing
 changes nothing visible; running it again with the same run id picks up the
-staged plan and publishes it.  Nothing is renamed or deleted: replaced day
+staged plan and publishes it, unless another run was published meanwhile: then
+it is staged again.  Nothing is renamed or deleted: replaced day
 folders stay behind, unreferenced, until housekeeping removes them.
 
 Readers go through ``read`` / ``read_days``: they take folder paths from the
@@ -141,18 +142,26 @@ class DayTable:
         return f"{self.path}/_runs/{token}"
 
     def run_state(self, token: str) -> str | None:
-        """``done`` once published, ``staged`` when staged only, else None."""
-        run = self.run_dir(token)
-        if self.fs.exists(f"{run}/committed"):
+        """``done`` once published, ``staged`` when its plan can be published, else None.
+
+        A run counts as done only for the table it went into: a full rewrite
+        starts a new generation.  A plan made before another run was published
+        is stale and has to be staged again.
+        """
+        m = self.manifest() or {}
+        committed = self.fs.read_text(f"{self.run_dir(token)}/committed")
+        if m and (m.get("run") == token or committed == m.get("generation")):
             return "done"
-        if self.fs.exists(f"{run}/plan.json"):
-            m = self.manifest()
-            return "done" if m is not None and token in m.get("runs", []) else "staged"
-        return None
+        plan = self.fs.read_json(f"{self.run_dir(token)}/plan.json")
+        return "staged" if plan is not None and plan["base"] == m.get("version", 0) else None
 
-    def stage(self, df: DataFrame, token: str, days: list[str] | None) -> dict:
+    def stage(
+        self, df: DataFrame, token: str, days: list[str] | None, as_of: str | None = None
+    ) -> dict:
         """Write the full new content of the touched days; record the plan.
 
+        ``as_of`` is kept in the manifest: up to when the table has seen its source.
+
         ``days`` lists the days whose content ``df`` replaces (days of ``days``
         absent from ``df`` become empty).  ``None`` replaces the whole table.
         """
@@ -183,6 +192,8 @@ class DayTable:
             "days": sorted(touched),
             "staged": staged,
             "full": full,
+            "base": (self.manifest() or {}).get("version", 0),
+            "as_of": as_of,
             "schema": json.loads(schema.json()),
         }
         self.fs.write_json(f"{self.run_dir(token)}/plan.json", plan)
@@ -190,14 +201,16 @@ class DayTable:
 
     def publish(self, token: str) -> bool:
         """Make run ``token`` visible in one step; True when it is live."""
-        plan = self.fs.read_json(f"{self.run_dir(token)}/plan.json")
-        if plan is None:
-            raise FileNotFoundError(f"run {token} has no staged plan")
-        m = self.manifest() or {"days": {}, "runs": []}
-        if token in m.get("runs", []):
-            self.fs.write_text(f"{self.run_dir(token)}/committed", "")
+        state = self.run_state(token)
+        m = self.manifest() or {"days": {}, "version": 0}
+        if state == "done":
+            self.fs.write_text(f"{self.run_dir(token)}/committed", m["generation"])
             return True
+        if state is None:
+            raise FileNotFoundError(f"run {token} has no plan for the table as it is now")
+        plan = self.fs.read_json(f"{self.run_dir(token)}/plan.json")
         live = {} if plan["full"] else dict(m["days"])
+        generation = uuid.uuid4().hex if plan["full"] else m["generation"]
         for day in plan["days"]:
             live.pop(day, None)
         live.update(plan["staged"])
@@ -206,10 +219,13 @@ class DayTable:
             {
                 "schema": plan["schema"],
                 "days": live,
-                # The latest run ids, to tell a run that was published but
-                # stopped before marking itself committed.
-                "runs": (m.get("runs", []) + [token])[-20:],
+                "version": m["version"] + 1,
+                "generation": generation,
+                "as_of": plan["as_of"] if plan["full"] else plan["as_of"] or m.get("as_of"),
+                # Tells a run that was published but stopped before marking
+                # itself committed.
+                "run": token,
             },
         )
-        self.fs.write_text(f"{self.run_dir(token)}/committed", "")
+        self.fs.write_text(f"{self.run_dir(token)}/committed", generation)
         return True

@@ -45,6 +45,27 @@ def with_descriptions(df: DataFrame, columns: dict[str, str] | None) -> DataFram
     return df
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table is stored at ``path``.
+
+    A replacement that stopped after the old version was moved aside is
+    finished first: its new version was complete by then.
+    """
+    fs = FileSystem(spark)
+    path = path.rstrip("/")
+    if fs.exists(path):
+        return True
+    parent, name = path.rsplit("/", 1)
+    folders = set(fs.list_dirs(parent))
+    for folder in sorted(folders):
+        token = folder.removeprefix(f"{name}.__replaced-")
+        staged = f"{name}.__staging-{token}"
+        if token != folder and staged in folders:
+            fs.rename(f"{parent}/{staged}", path)
+            return True
+    return False
+
+
 def write_table(
     df: DataFrame,
     path: str,
@@ -72,12 +93,13 @@ def write_table(
         f"{staging}/_table.json",
         {"description": description, "columns": columns or {}},
     )
-    if fs.exists(path):
+    if table_exists(spark, path):
         fs.rename(path, f"{path}.__replaced-{token}")
     fs.rename(staging, path)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
+    table_exists(spark, path)
     return spark.read.parquet(path)
 
 

@@ -47,13 +47,16 @@ def delivery_stream(
 class EventsStreamSink:
     """Applies micro-batches of deliveries to the staged events table."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, checkpoint: str | None = None):
         self.spark = spark
         self.table = DayTable(spark, path)
+        self.checkpoint = checkpoint
 
-    @staticmethod
-    def token(batch_id: int) -> str:
-        return f"batch-{batch_id:010d}"
+    def token(self, batch_id: int) -> str:
+        """Run id of a batch.  Batch numbers start anew with every checkpoint,
+        so the id that the stream keeps there is part of it."""
+        kept = self.checkpoint and self.table.fs.read_json(f"{self.checkpoint}/metadata")
+        return f"batch-{kept['id'] if kept else 'stream'}-{batch_id:010d}"
 
     def staged(self, deliveries: DataFrame) -> DataFrame:
         """Latest delivery per id of the batch, staged, keeping its version."""
@@ -69,15 +72,9 @@ class EventsStreamSink:
             if not self.table.exists() or not self.table.days():
                 self.table.stage(batch, token, None)
                 return token
-            stored = self.table.read(with_day=True)
-            matched = stored.select(KEY, self.table.day_col).join(
-                batch.select(KEY), KEY, "left_semi"
-            )
-            days = distinct_days(
-                matched.select(F.col(self.table.day_col).alias("d")).unionByName(
-                    batch.select(F.to_date("created_at").alias("d"))
-                )
-            )
+            # An event keeps its created_at over all deliveries, so the rows to
+            # replace lie in the batch's own days.
+            days = distinct_days(batch.select(F.to_date("created_at").alias("d")))
             merged = incremental.newer_wins(self.table.read_days(days), batch, KEY, VERSION)
             self.table.stage(merged, token, days)
         finally:
@@ -103,6 +100,7 @@ def run_events_stream(
 ):
     """Start the load; with ``available_now`` it stops once caught up."""
     sink = sink or EventsStreamSink(spark, table_path)
+    sink.checkpoint = checkpoint
     writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)

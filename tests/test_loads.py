@@ -188,3 +188,72 @@ def test_run_by_run_history_equals_one_pass(spark):
     one_pass = history.history_from_captures(caps, "id", ["name", "latitude", "longitude"], "captured_at")
     key = lambda r: (r["id"], r["valid_from"])
     assert sorted(map(tuple, hist.collect()), key=str) == sorted(map(tuple, one_pass.select(*hist.columns).collect()), key=str)
+
+
+def _day_rows(last_day):
+    """Made-up deliveries, one a day."""
+    return [
+        delivery(i, f"2024-01-{i:02d} 00:00:00", f"2024-01-{i:02d} 00:01:00") for i in range(1, last_day + 1)
+    ]
+
+
+def test_second_full_refresh_replaces_the_table(spark, tmp_path):
+    load = events.EventsLoad(spark, str(tmp_path / "ev"))
+    assert load.run(deliveries(spark, _day_rows(2)), None, full_refresh=True).count() == 2
+    assert load.run(deliveries(spark, _day_rows(5)), None, full_refresh=True).count() == 5
+    assert load.run(deliveries(spark, _day_rows(1)), None, full_refresh=True).count() == 1
+
+
+def test_rerunning_an_old_run_loses_nothing(spark, tmp_path):
+    load = events.EventsLoad(spark, str(tmp_path / "ev"))
+    source = deliveries(spark, _day_rows(26)).persist()
+    for day in range(2, 28):
+        load.apply(source, f"2024-01-{day:02d} 00:00:00")
+    assert load.table.read().count() == 26
+    assert load.run(source, "2024-01-02 00:00:00").count() == 26
+
+
+def test_run_staged_before_a_later_run_is_staged_again(spark, tmp_path):
+    load = events.EventsLoad(spark, str(tmp_path / "ev"))
+    rows = _day_rows(4)
+    load.run(deliveries(spark, rows), "2024-01-03 00:00:00")
+    load.stage(deliveries(spark, rows), "2024-01-04 00:00:00")
+    late = rows + [delivery(9, "2024-01-03 05:00:00", "2024-01-04 05:00:00", source="Email"),
+                   delivery(3, "2024-01-03 00:00:00", "2024-01-04 06:00:00", source="Email")]
+    load.run(deliveries(spark, late), "2024-01-05 00:00:00")
+    out = table_rows(load.run(deliveries(spark, late), "2024-01-04 00:00:00"))
+    assert sorted(out) == [1, 2, 3, 4, 9]
+    assert out[3]["traffic_source"] == "Email"
+
+
+def test_new_stream_checkpoint_on_an_old_table_loses_nothing(spark, tmp_path):
+    from shopmart.streaming import events_stream
+
+    table = str(tmp_path / "ev")
+    for number, rows in enumerate((_day_rows(3), _day_rows(5)[3:])):
+        source = str(tmp_path / f"in{number}")
+        deliveries(spark, rows).coalesce(1).write.parquet(source)
+        stream = events_stream.delivery_stream(spark, source, deliveries(spark, []).schema)
+        events_stream.run_events_stream(spark, stream, table, str(tmp_path / f"cp{number}")).awaitTermination()
+    assert events_stream.EventsStreamSink(spark, table).read().count() == 5
+
+
+def test_table_survives_a_write_stopped_between_its_moves(spark, tmp_path, monkeypatch):
+    from shopmart.sources import tables
+
+    path = str(tmp_path / "t")
+    tables.write_table(spark.range(2), path)
+    rename, moves = tables.FileSystem.rename, []
+
+    def stop_at_second(self, src, dst):
+        moves.append(src)
+        if len(moves) == 2:
+            raise OSError("stopped for the test")
+        rename(self, src, dst)
+
+    monkeypatch.setattr(tables.FileSystem, "rename", stop_at_second)
+    with pytest.raises(OSError):
+        tables.write_table(spark.range(3), path)
+    monkeypatch.setattr(tables.FileSystem, "rename", rename)
+    assert tables.table_exists(spark, path)
+    assert spark.read.parquet(path).count() == 3
