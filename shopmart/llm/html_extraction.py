@@ -103,7 +103,7 @@ def fold(tokens: list[str]) -> list[str]:
     folded: list[str] = []
     for token in tokens:
         folded.append(token)
-        for size in range(1, min(LONGEST_GROUP, len(folded) // 2) + 1):
+        for size in range(1, min(LONGEST_GROUP, len(folded) - 1) + 1):
             group = folded[-size:]
             if group == folded[-2 * size : -size]:
                 del folded[-2 * size :]
