@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from shopmart.llm.common import broadcast, slices
 from shopmart.llm.hashing import buffer_of
 
-SYMBOLS = 48
+SYMBOLS = 40
 ORDER = 3
 UNKNOWN = "und"
 ADDED = StructType().add("lang_pred", "string").add("score", "double").add("bits_per_byte", "double")
@@ -64,16 +64,16 @@ class ContextTrees:
 
     def _tree_costs(self, grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Bits to code each symbol after each context, escapes included."""
-        full = np.zeros(SYMBOLS ** (ORDER + 1))
+        full = np.zeros(SYMBOLS ** (ORDER + 1), dtype=np.float32)
         full[grams] = counts
-        chance = np.full(SYMBOLS, 1 / SYMBOLS)
+        chance = np.full(SYMBOLS, 1 / SYMBOLS, dtype=np.float32)
         for order in range(ORDER + 1):
             count = full.reshape(-1, SYMBOLS**order, SYMBOLS).sum(axis=0)
             total = count.sum(axis=1, keepdims=True)
-            kinds = (count > 0).sum(axis=1, keepdims=True)
+            kinds = (count > 0).sum(axis=1, keepdims=True, dtype=np.float32)
             whole = np.maximum(total + kinds, 1)
             # An unseen context passes the symbol on to the shorter one for free.
-            escape = np.where(total > 0, kinds / whole, 1.0)
+            escape = np.where(total > 0, kinds / whole, np.float32(1))
             shorter = np.broadcast_to(chance.reshape(1, -1, SYMBOLS), (SYMBOLS if order else 1, *chance.reshape(-1, SYMBOLS).shape))
             chance = np.where(count > 0, count / whole, escape * shorter.reshape(count.shape))
         return -np.log2(chance).ravel().astype(np.float32)

@@ -140,7 +140,7 @@ def _index(ids: list[int], found: list[np.ndarray]) -> tuple[np.ndarray, ...]:
     return np.array(ids, dtype=np.int64), sizes, hashes[order], owners[order]
 
 
-def links_of(queries: DataFrame, sets: DataFrame, percent: int, block_hashes: int = 4_000_000) -> DataFrame:
+def links_of(queries: DataFrame, sets: DataFrame, percent: int, block_hashes: int = 2_000_000) -> DataFrame:
     """All links between the query sets and any set, by exact counts of common shingles.
 
     The queries are read in blocks of bounded size; every set is looked up in a block once.

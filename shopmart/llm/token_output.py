@@ -12,8 +12,8 @@ import json
 import os
 import unicodedata
 import zlib
+from array import array
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +39,7 @@ class WordEncoder:
     row.  The tokenizer's own model encodes every new word.
     """
 
-    MOST_WORDS = 500_000
+    MOST_WORDS = 300_000
     # Scripts whose characters were added to Unicode at different times; the pattern
     # libraries may disagree there, so such texts go to the tokenizer as a whole.
     OTHER_SCRIPTS = regex.compile(r"[\u0530-\u1dff\u2070-\u209f\u2c00-\U0010ffff]")
@@ -51,7 +51,8 @@ class WordEncoder:
         self._words = regex.compile(split["pattern"]["Regex"])
         self._special = [t["content"] for t in spec["added_tokens"]]
         self._bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self._ids: dict[str, tuple[int, ...]] = {}
+        # Ids as packed 32-bit integers, which take a quarter of the room of Python numbers.
+        self._ids: dict[str, bytes] = {}
 
     def _normalize(self, text: str) -> str:
         if text.isascii():
@@ -71,9 +72,9 @@ class WordEncoder:
             known.clear()
         for word in set(words).difference(known):
             [(letters, _)] = self._bytes.pre_tokenize_str(word)
-            known[word] = tuple(t.id for t in self._tokenizer.model.tokenize(letters))
-        ids = chain(chain.from_iterable(map(known.__getitem__, words)), (end_id,))
-        return np.fromiter(ids, dtype=np.uint32)
+            known[word] = array("I", [t.id for t in self._tokenizer.model.tokenize(letters)]).tobytes()
+        end = array("I", [end_id]).tobytes()
+        return np.frombuffer(b"".join([*map(known.__getitem__, words), end]), dtype=np.uint32)
 
 
 class SequenceWriter:
