@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shopmart.llm.common import store
 
 WORD = r"[^\x20\x09-\x0D]+"
-ROWS_PER_RANGE = 20_000
+ROWS_PER_RANGE = 2_000
 
 
 def n_words(text: Column) -> Column:
