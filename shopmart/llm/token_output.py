@@ -1,8 +1,9 @@
 """Tokenized corpora as Arrow files of equal-length sequences.
 
 A file is an Arrow IPC file whose record batches have two fixed-size-list columns, ``ids``
-and ``mask``.  Documents are packed one after another; only a file's last sequence is
-padded, where the mask is 0.  As all batches but the last hold the same number of
+and ``mask``.  Ids take 16 bits where the vocabulary allows it, else 32; the mask takes one bit.
+Documents are packed one after another; only a file's last sequence is padded, where the
+mask is false.  As all batches but the last hold the same number of
 sequences, any sequence, or any document by its offset, is read in place from a mapped file.
 """
 
@@ -54,6 +55,11 @@ class WordEncoder:
         # Ids as packed 32-bit integers, which take a quarter of the room of Python numbers.
         self._ids: dict[str, bytes] = {}
 
+    def id_type(self, end_id: int) -> np.dtype:
+        """The narrower of 16 and 32 bits that holds every id of the vocabulary and ``end_id``."""
+        largest = max(end_id, *self._tokenizer.get_vocab(with_added_tokens=True).values())
+        return np.dtype(np.uint16 if largest < 1 << 16 else np.uint32)
+
     def _normalize(self, text: str) -> str:
         if text.isascii():
             return text.lower()
@@ -80,11 +86,11 @@ class WordEncoder:
 class SequenceWriter:
     """Packs runs of ids into equal-length sequences and writes them batch by batch."""
 
-    def __init__(self, system, path: str, length: int):
+    def __init__(self, system, path: str, length: int, id_type: np.dtype):
         self._length = length
-        self._kinds = pa.schema(
-            [("ids", pa.list_(pa.uint32(), length)), ("mask", pa.list_(pa.uint8(), length))]
-        )
+        self._id_type = id_type
+        ids = pa.list_(pa.from_numpy_dtype(id_type), length)
+        self._kinds = pa.schema([("ids", ids), ("mask", pa.list_(pa.bool_(), length))])
         self._sink = system.open_output_stream(path)
         self._writer = pa.ipc.new_file(self._sink, self._kinds)
         self._waiting: list[np.ndarray] = []
@@ -92,7 +98,7 @@ class SequenceWriter:
         self.written = 0
 
     def append(self, ids: np.ndarray) -> None:
-        self._waiting.append(ids)
+        self._waiting.append(ids.astype(self._id_type))
         self._n_waiting += len(ids)
         self.written += len(ids)
         size = self._length * SEQUENCES_PER_BATCH
@@ -104,10 +110,9 @@ class SequenceWriter:
             self._waiting, self._n_waiting = [ready[whole:].copy()], len(ready) - whole
 
     def _write(self, ids: np.ndarray, size: int) -> None:
-        padded = np.zeros(size, dtype=np.uint32)
+        padded = np.zeros(size, dtype=self._id_type)
         padded[: len(ids)] = ids
-        mask = np.zeros(size, dtype=np.uint8)
-        mask[: len(ids)] = 1
+        mask = np.arange(size) < len(ids)
         columns = [pa.FixedSizeListArray.from_arrays(pa.array(x), self._length) for x in (padded, mask)]
         self._writer.write_batch(pa.record_batch(columns, schema=self._kinds))
 
@@ -177,8 +182,8 @@ def write_tokens(
             for batch in slices(whole, "text", 4 << 20):
                 if writer is None:
                     system, path, name = attempt_file(folder, ".arrow")
-                    writer = SequenceWriter(system, path, length)
                     encoder = WordEncoder(tokenizer.value)
+                    writer = SequenceWriter(system, path, length, encoder.id_type(end_id))
                 first, count = [], []
                 for text in batch["text"]:
                     ids = encoder.encode(text.as_py(), end_id)
