@@ -26,10 +26,11 @@ def with_item_margins(df: DataFrame) -> DataFrame:
     )
 
 
-def enrich_items(items: DataFrame, products: DataFrame) -> DataFrame:
+def enrich_items(items: DataFrame, products: DataFrame, keep: list[str] | tuple = ()) -> DataFrame:
     """Staged lines with product department, cost, retail price and margins.
 
-    Lines whose product is unknown are kept with NULL product columns.
+    Lines whose product is unknown are kept with NULL product columns.  ``keep``
+    names further columns of ``items`` to carry along.
     """
     prod = products.select(
         "product_id",
@@ -46,6 +47,7 @@ def enrich_items(items: DataFrame, products: DataFrame) -> DataFrame:
         "product_department",
         "product_cost",
         "product_retail_price",
+        *keep,
     )
     return with_item_margins(joined)
 

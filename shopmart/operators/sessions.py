@@ -8,9 +8,8 @@ before the shuffle, so a very long visit never has to sit in one task.
 ``sessionize_by_gap`` splits each user's events into visits at gaps longer than
 a threshold.  A plain window over each user would put one user's whole history
 in one task, and a single monitoring account can produce a large share of all
-events.  Instead events are only ordered within ``(user, hour)`` (the bucket is
-a parameter) and reduced to segments; the per-user step runs over segments,
-whose number is bounded by time, not by the number of events.
+events.  Instead events are aggregated per user and time slot; the per-user step
+runs over slots, whose number is bounded by time, not by the number of events.
 """
 
 from __future__ import annotations
@@ -57,9 +56,7 @@ def sessionize_by_gap(
     events: DataFrame,
     user: str = "user_id",
     ts: str = "created_at",
-    tiebreak: str = "event_id",
     gap_minutes: int = 30,
-    bucket: str = "hour",
 ) -> DataFrame:
     """Visits per user: a new visit starts at a user's first event and after
     every gap longer than ``gap_minutes`` (exactly the gap continues).
@@ -67,23 +64,18 @@ def sessionize_by_gap(
     Returns one row per user and visit: ``visit_number`` (1, 2, ... in time
     order), ``started_at``, ``ended_at`` and ``events``.
 
-    Events are ordered within ``(user, bucket)`` only and cut into segments at
-    the gaps; segments are aggregated right away.  A second, small window per
-    user over the segments (at most two per bucket and gap, however many
-    events a user has) joins a bucket's first segment to the previous one when
-    the gap between them is short enough, and numbers the visits.
+    Time is cut into slots as long as the gap.  A user's events in one slot are
+    always one visit, so each slot is reduced to its first and last event time
+    and its count, partially before the shuffle.  A window per user over these
+    slots joins a slot to the previous one when the gap between them is short
+    enough, and numbers the visits.
     """
     gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
-    ev = events.select(user, ts, tiebreak).withColumn("_bucket", F.date_trunc(bucket, F.col(ts)))
-    in_bucket = Window.partitionBy(user, "_bucket").orderBy(ts, tiebreak)
-    running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    prev = F.lag(ts).over(in_bucket)
-    ev = ev.withColumn("_cut", (prev.isNotNull() & (F.col(ts) > prev + gap)).cast("int"))
-    ev = ev.withColumn("_segment", F.sum("_cut").over(running))
-    segments = ev.groupBy(user, "_bucket", "_segment").agg(
+    slot = F.floor(F.unix_micros(F.col(ts).cast("timestamp")) / F.lit(int(gap_minutes) * 60_000_000))
+    segments = events.groupBy(user, slot.alias("_slot")).agg(
         F.min(ts).alias("_start"), F.max(ts).alias("_end"), F.count(F.lit(1)).alias("_n")
     )
-    by_user = Window.partitionBy(user).orderBy("_bucket", "_segment")
+    by_user = Window.partitionBy(user).orderBy("_slot")
     prev_end = F.lag("_end").over(by_user)
     segments = segments.withColumn(
         "_opens", (prev_end.isNull() | (F.col("_start") > prev_end + gap)).cast("int")

@@ -29,8 +29,8 @@ def heavy_hitters(df: DataFrame, col: str, share: float) -> DataFrame:
     """Values of ``col`` holding at least ``share`` of the rows, with counts.
 
     Counts are exact per value (partial aggregation keeps the shuffle to one
-    row per value and task); the total is one scalar aggregate.
+    row per value and task); the total is the sum of these counts.
     """
-    total = df.count()
     counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("count"))
-    return counts.where(F.col("count") >= F.lit(share * total))
+    total = counts.agg(F.sum("count")).scalar()
+    return counts.where(F.col("count") >= F.lit(share) * total)

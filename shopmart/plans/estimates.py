@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shopmart.functions.scalars import month_start, utc_date
 from shopmart.operators import sketches
-from shopmart.plans.reports import mart_orders, staged_events
+from shopmart.plans.reports import order_totals, staged_events
 from shopmart.session import configure
 from shopmart.sources.tables import read_source
 
@@ -32,8 +32,8 @@ def approx_sessions_by_source(spark: SparkSession, source_root: str) -> DataFram
 
 def approx_order_value_quantiles(spark: SparkSession, source_root: str) -> DataFrame:
     """Estimated median, 90th and 99th percentile of order value per month."""
-    mart = mart_orders(spark, source_root).where(F.col("total_sale_price").isNotNull())
-    q = mart.groupBy(month_start("order_created_at").alias("month")).agg(
+    orders = order_totals(spark, source_root).where(F.col("total_sale_price").isNotNull())
+    q = orders.groupBy(month_start("created_at").alias("month")).agg(
         F.count(F.lit(1)).alias("orders"),
         sketches.approx_quantiles("total_sale_price", (0.5, 0.9, 0.99)).alias("_q"),
     )

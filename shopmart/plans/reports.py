@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopmart.functions.scalars import elapsed_days, month_start, utc_date
+from shopmart.functions.scalars import elapsed_days, is_weekend, month_start, utc_date
 from shopmart.operators import marts, sessions, staging
 from shopmart.operators.stats import exact_median
 from shopmart.plans.events import staged_latest
@@ -47,14 +47,17 @@ def distinct_orders(spark: SparkSession, source_root: str) -> DataFrame:
     return read_source(spark, source_root, "shop_orders").dropDuplicates(["order_id"])
 
 
-def mart_orders(spark: SparkSession, source_root: str) -> DataFrame:
-    """The order mart computed from the sources, one row per order id."""
-    configure(spark)
-    orders = staging.stage_orders(read_source(spark, source_root, "shop_orders"))
+def order_totals(spark: SparkSession, source_root: str) -> DataFrame:
+    """Raw orders, one row per order id, with the totals of their lines.
+
+    The same totals as in the order mart, without the mart's department columns
+    and first-order times, so reports that need neither skip that work.
+    """
+    orders = distinct_orders(spark, source_root)
     items = staging.stage_order_items(read_source(spark, source_root, "order_items"))
     products = staging.stage_products(read_source(spark, source_root, "products"))
-    mart = marts.dim_orders(orders, marts.enrich_items(items, products), departments=[])
-    return mart.dropDuplicates(["order_id"])
+    totals = marts.order_measures(marts.enrich_items(items, products), departments=[])
+    return marts.attach_measures(orders, totals)
 
 
 # ---- clickstream -------------------------------------------------------------
@@ -176,15 +179,22 @@ def late_arrival_report(spark: SparkSession, source_root: str) -> DataFrame:
 
 
 def redelivery_report(spark: SparkSession, source_root: str) -> DataFrame:
-    """Event ids delivered more than once: deliveries and distinct versions."""
+    """Event ids delivered more than once: deliveries and distinct versions.
+
+    Versions of an event are told apart by a 64-bit hash of their content, taken
+    before the shuffle, so links and other long columns never leave the scan.
+    """
     configure(spark)
     raw = read_source(spark, source_root, "web_events")
     content = [c for c in raw.columns if c not in ("id", "ingested_at")]
+    # The hash skips NULLs; the flags tell a NULL from a value in the next column.
+    version = F.xxhash64(*[x for c in content for x in (F.col(c).isNull(), F.col(c))])
     return (
-        raw.groupBy(F.col("id").alias("event_id"))
+        raw.select(F.col("id").alias("event_id"), "ingested_at", version.alias("_version"))
+        .groupBy("event_id")
         .agg(
             F.count(F.lit(1)).alias("deliveries"),
-            F.count_distinct(F.struct(*content)).alias("versions"),
+            F.count_distinct("_version").alias("versions"),
             F.min("ingested_at").alias("first_ingested_at"),
             F.max("ingested_at").alias("last_ingested_at"),
         )
@@ -321,13 +331,16 @@ def basket_size_distribution(spark: SparkSession, source_root: str) -> DataFrame
     ).agg(F.count(F.lit(1)).alias("orders"))
 
 
-def _sales_metrics(mart: DataFrame, keys: list[Column]) -> DataFrame:
+def _sales_metrics(orders: DataFrame, keys: list[Column], *more: Column) -> DataFrame:
+    """Order count, revenue, profit, average value and margin per group of orders
+    that are unique by id; ``more`` are further aggregates."""
     return (
-        mart.groupBy(*keys)
+        orders.groupBy(*keys)
         .agg(
-            F.count_distinct("order_id").alias("orders"),
+            F.count("order_id").alias("orders"),
             F.sum(F.coalesce("total_sale_price", F.lit(0.0))).alias("revenue"),
             F.sum(F.coalesce("total_profit", F.lit(0.0))).alias("profit"),
+            *more,
         )
         .withColumn("aov", _ratio(F.col("revenue"), F.col("orders")))
         .withColumn("margin", _ratio(F.col("profit"), F.col("revenue")))
@@ -335,44 +348,33 @@ def _sales_metrics(mart: DataFrame, keys: list[Column]) -> DataFrame:
 
 
 def daily_sales_by_status(spark: SparkSession, source_root: str) -> DataFrame:
-    mart = mart_orders(spark, source_root)
     return _sales_metrics(
-        mart, [utc_date("order_created_at").alias("order_date"), F.col("order_status")]
+        order_totals(spark, source_root),
+        [utc_date("created_at").alias("order_date"), F.col("status").alias("order_status")],
     ).select("order_date", "order_status", "orders", "revenue", "profit", "aov", "margin")
 
 
 def monthly_order_metrics(spark: SparkSession, source_root: str) -> DataFrame:
     """The shop's headline metrics per month, every status included."""
-    mart = mart_orders(spark, source_root)
-    buyers = distinct_orders(spark, source_root).select("order_id", "user_id")
-    with_buyer = mart.join(buyers, "order_id", "left")
-    metrics = (
-        with_buyer.groupBy(month_start("order_created_at").alias("month"))
-        .agg(
-            F.count_distinct("order_id").alias("orders"),
-            F.count_distinct("user_id").alias("buyers"),
-            F.sum(F.coalesce("total_sale_price", F.lit(0.0))).alias("revenue"),
-            F.sum(F.coalesce("total_profit", F.lit(0.0))).alias("profit"),
-        )
-        .withColumn("aov", _ratio(F.col("revenue"), F.col("orders")))
-        .withColumn("margin", _ratio(F.col("profit"), F.col("revenue")))
-    )
-    return metrics.select("month", "orders", "buyers", "revenue", "profit", "aov", "margin")
+    return _sales_metrics(
+        order_totals(spark, source_root),
+        [month_start("created_at").alias("month")],
+        F.count_distinct("user_id").alias("buyers"),
+    ).select("month", "orders", "buyers", "revenue", "profit", "aov", "margin")
 
 
 def department_margin_by_month(spark: SparkSession, source_root: str) -> DataFrame:
     configure(spark)
     items = read_source(spark, source_root, "order_items")
     products = staging.stage_products(read_source(spark, source_root, "products"))
-    enriched = marts.enrich_items(
+    lines = marts.enrich_items(
         items.select(
             F.col("id").alias("order_item_id"), "order_id", "user_id", "product_id",
             F.col("sale_price").alias("item_sale_price"), "created_at",
         ),
         products,
+        keep=["created_at"],
     )
-    created = items.select(F.col("id").alias("order_item_id"), "created_at")
-    lines = enriched.join(created, "order_item_id")
     return lines.groupBy(month_start("created_at").alias("month"), "product_department").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("item_sale_price").alias("sales"),
@@ -383,20 +385,29 @@ def department_margin_by_month(spark: SparkSession, source_root: str) -> DataFra
 
 
 def top_products_by_department(spark: SparkSession, source_root: str, k: int = 10) -> DataFrame:
+    """The best-selling products by revenue within each department.
+
+    Lines are summed per product before products are joined, so brands and
+    names are never carried along with single lines.
+    """
     configure(spark)
-    lines = _known_lines(spark, source_root).where(F.col("product_department").isNotNull())
-    per_product = lines.groupBy(
-        F.col("product_department").alias("department"), "product_id", "product_brand", "product_name"
-    ).agg(
-        F.coalesce(F.sum("sale_price"), F.lit(0.0)).alias("revenue"),
-        F.count(F.lit(1)).alias("lines"),
+    sales = (
+        read_source(spark, source_root, "order_items")
+        .groupBy("product_id")
+        .agg(
+            F.coalesce(F.sum("sale_price"), F.lit(0.0)).alias("revenue"),
+            F.count(F.lit(1)).alias("lines"),
+        )
     )
-    ranked = top_k_per_group(per_product, ["department"], [F.desc("revenue"), F.asc("product_id")], k)
-    return ranked.select(
-        "department", "rank", "product_id",
-        F.col("product_brand").alias("brand"), F.col("product_name").alias("name"),
-        "revenue", "lines",
+    products = (
+        read_source(spark, source_root, "products")
+        .where(F.col("department").isNotNull())
+        .select(F.col("id").alias("product_id"), "department", "brand", "name")
     )
+    ranked = top_k_per_group(
+        sales.join(products, "product_id"), ["department"], [F.desc("revenue"), F.asc("product_id")], k
+    )
+    return ranked.select("department", "rank", "product_id", "brand", "name", "revenue", "lines")
 
 
 def _buyers(spark: SparkSession, source_root: str) -> DataFrame:
@@ -462,29 +473,23 @@ def return_rate_by_brand(spark: SparkSession, source_root: str) -> DataFrame:
 def fulfillment_times_by_month(spark: SparkSession, source_root: str) -> DataFrame:
     """Ship and transit times in hours per month: counts, means, exact medians."""
     orders = distinct_orders(spark, source_root).withColumn("month", month_start("created_at"))
-    ship = orders.where(
-        F.col("shipped_at").isNotNull() & (F.col("shipped_at") >= F.col("created_at"))
-    ).select("month", (_seconds_between("created_at", "shipped_at") / 3600.0).alias("h"))
-    transit = orders.where(
-        F.col("delivered_at").isNotNull()
-        & F.col("shipped_at").isNotNull()
-        & (F.col("delivered_at") >= F.col("shipped_at"))
-    ).select("month", (_seconds_between("shipped_at", "delivered_at") / 3600.0).alias("h"))
-
-    def summary(df: DataFrame, count_name: str, mean_name: str, median_name: str) -> DataFrame:
-        means = df.groupBy("month").agg(F.count(F.lit(1)).alias(count_name), F.avg("h").alias(mean_name))
-        medians = exact_median(df, ["month"], "h", bin_width=1.0).select(
-            "month", F.col("median").alias(median_name)
+    steps = (("shipped", "ship", "created_at", "shipped_at"),
+             ("delivered", "transit", "shipped_at", "delivered_at"))
+    hours = [
+        F.struct(
+            F.lit(name).alias("step"),
+            F.when(F.col(end) >= F.col(start), _seconds_between(start, end) / 3600.0).alias("h"),
         )
-        return means.join(medians, "month", "left")
-
-    months = orders.select("month").distinct()
-    out = months.join(
-        summary(ship, "shipped_orders", "mean_ship_hours", "median_ship_hours"), "month", "left"
-    ).join(
-        summary(transit, "delivered_orders", "mean_transit_hours", "median_transit_hours"), "month", "left"
-    )
-    return out.select(
+        for name, _, start, end in steps
+    ]
+    times = orders.select("month", F.inline(F.array(*hours)))
+    stats = exact_median(times, ["month", "step"], "h", bin_width=1.0)
+    by_month = stats.groupBy("month").agg(*[
+        F.max(F.when(F.col("step") == name, F.col(stat))).alias(column)
+        for name, kind, _, _ in steps
+        for stat, column in (("n", f"{name}_orders"), ("mean", f"mean_{kind}_hours"), ("median", f"median_{kind}_hours"))
+    ])
+    return orders.select("month").distinct().join(by_month, "month", "left").select(
         "month",
         F.coalesce("shipped_orders", F.lit(0)).cast("bigint").alias("shipped_orders"),
         "mean_ship_hours",
@@ -496,11 +501,11 @@ def fulfillment_times_by_month(spark: SparkSession, source_root: str) -> DataFra
 
 
 def weekend_sales_share(spark: SparkSession, source_root: str) -> DataFrame:
-    mart = mart_orders(spark, source_root)
-    per = mart.groupBy(
-        month_start("order_created_at").alias("month"), "order_was_created_on_weekend"
+    per = order_totals(spark, source_root).groupBy(
+        month_start("created_at").alias("month"),
+        is_weekend("created_at").alias("order_was_created_on_weekend"),
     ).agg(
-        F.count_distinct("order_id").alias("orders"),
+        F.count("order_id").alias("orders"),
         F.sum(F.coalesce("total_sale_price", F.lit(0.0))).alias("revenue"),
     )
     # At most two rows per month reach this window.

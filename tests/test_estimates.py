@@ -28,12 +28,12 @@ def test_sessions_by_source_within_5_percent(spark, sf001):
 
 
 def test_order_value_quantiles_within_rank_error(spark, sf001):
-    from shopmart.plans.reports import mart_orders
+    from shopmart.plans.reports import order_totals
     import math
 
-    mart = mart_orders(spark, sf001).where("total_sale_price IS NOT NULL")
+    orders = order_totals(spark, sf001).where("total_sale_price IS NOT NULL")
     by_month = {}
-    for r in mart.select("order_created_at", "total_sale_price").collect():
+    for r in orders.select("created_at", "total_sale_price").collect():
         by_month.setdefault(r[0].replace(day=1, hour=0, minute=0, second=0, microsecond=0).date(), []).append(r[1])
     rows = estimates.approx_order_value_quantiles(spark, sf001).collect()
     assert len(rows) == len(by_month)
