@@ -97,14 +97,13 @@ def events_freshness_check(spark: SparkSession, source_root: str) -> DataFrame:
 def full_suite(wh: builds.Warehouse, seed_table: DataFrame, events_table: DataFrame) -> DataFrame:
     """Every declared check of the build, one row per (model, check)."""
     orders = builds.build_staged_orders(wh)
-    items = builds.build_staged_order_items(wh)
-    parts = [
-        orders.checks.select(F.lit("staged_orders").alias("model"), "*"),
-        items.checks.select(F.lit("staged_order_items").alias("model"), "*"),
-    ]
+    parts = [orders.checks.select(F.lit("staged_orders").alias("model"), "*")]
+    # Before order lines, whose checks look products up.
     for v in (1, 2):
         res = builds.build_staged_products(wh, v)
         parts.append(res.checks.select(F.lit(f"staged_products_v{v}").alias("model"), "*"))
+    items = builds.build_staged_order_items(wh)
+    parts.append(items.checks.select(F.lit("staged_order_items").alias("model"), "*"))
     parts.append(builds.build_enriched_items(wh).checks.select(F.lit("enriched_items").alias("model"), "*"))
     parts.append(builds.build_orders_mart(wh).checks.select(F.lit("orders_mart").alias("model"), "*"))
     parts.append(

@@ -7,8 +7,9 @@ learner is a distributed logistic regression.
 
 * Return risk: one row per order with features known when the order is placed
   (lines, declared count, value, discount depth, department mix, time of day,
-  weekend, and the past return rate of the lines' categories); the label is a
-  status of Returned (case and outer spaces ignored).
+  weekend, and the return rate of the lines' categories in earlier months); the
+  label is a status of Returned (case and outer spaces ignored).  Orders still in
+  progress have no label yet: they are scored but train nothing.
 * Purchase propensity: one row per visit with features of the events seen
   before its first purchase (events, product and department views, cart
   events, duration, signed-in, landing source and browser);
@@ -22,18 +23,32 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopmart.functions.scalars import is_weekend
+from shopmart.functions.scalars import is_weekend, month_start
 from shopmart.plans.reports import distinct_orders, staged_events, trim_space
-from shopmart.session import configure
+from shopmart.session import configure, new_work_dir
 from shopmart.sources.tables import read_source
 
 # Orders and visits before this instant train the models; later ones are held out.
 TRAIN_BEFORE = "2026-04-01 00:00:00"
 
 
+# Statuses after which an order is either returned or never will be.
+SETTLED = ("complete", "returned", "cancelled")
+
+# Lines at the overall return rate that are added to each category's own.
+PRIOR_LINES = 20.0
+
+
+def _stored(rows: DataFrame, name: str) -> DataFrame:
+    """Write features once; every pass of the learner then reads the files."""
+    path = new_work_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _cut(col: str, before: str):
     return F.col(col) < F.lit(before).cast("timestamp_ntz")
 
@@ -89,28 +104,48 @@ def held_out_auc(scored: DataFrame, label: str, score: str, train: str) -> float
 
 # ---- return risk -------------------------------------------------------------
 
+def past_category_rates(lines: DataFrame, prior: float) -> DataFrame:
+    """Return rate of each category over the training lines of earlier months.
+
+    One row per category and month in ``lines``.  The month itself is left out, so
+    no order's own outcome enters its features; few lines pull toward ``prior``.
+    """
+    known = F.col("in_training").cast("double")
+    monthly = lines.groupBy("category", "_month").agg(
+        F.sum(known).alias("_n"),
+        F.sum(F.when(F.col("returned"), known).otherwise(0.0)).alias("_r"),
+    )
+    earlier = Window.partitionBy("category").orderBy("_month").rowsBetween(Window.unboundedPreceding, -1)
+
+    def before(col: str):
+        return F.coalesce(F.sum(col).over(earlier), F.lit(0.0))
+
+    rate = (before("_r") + PRIOR_LINES * prior) / (before("_n") + PRIOR_LINES)
+    return monthly.select("category", "_month", rate.alias("_cat_rate"))
+
+
 def order_features(spark: SparkSession, source_root: str, train_before: str = TRAIN_BEFORE) -> DataFrame:
+    """One row per order; ``returned`` is NULL while an order is in progress."""
     configure(spark)
     orders = distinct_orders(spark, source_root)
     items = read_source(spark, source_root, "order_items")
     products = read_source(spark, source_root, "products").select(
         F.col("id").alias("product_id"), "category", "department", "retail_price"
     )
-    returned = F.lower(trim_space("status")) == "returned"
+    status = F.lower(trim_space("status"))
+    settled = F.coalesce(status.isin(*SETTLED), F.lit(False))
     labelled = orders.select(
         "order_id", "created_at", "num_of_item",
-        F.coalesce(returned, F.lit(False)).alias("returned"),
-        _cut("created_at", train_before).alias("in_training"),
+        F.when(settled, status == "returned").alias("returned"),
+        (settled & F.coalesce(_cut("created_at", train_before), F.lit(False))).alias("in_training"),
     )
     lines = items.select("order_id", "product_id", "sale_price").join(products, "product_id", "left")
-    # Past return rate per category, from training orders only (smoothed
-    # toward the overall rate so rare categories carry little weight).
-    train_lines = lines.join(labelled.where("in_training").select("order_id", "returned"), "order_id")
-    prior = train_lines.agg(F.avg(F.col("returned").cast("double"))).first()[0] or 0.0
-    cat_rate = train_lines.groupBy("category").agg(
-        ((F.sum(F.col("returned").cast("double")) + F.lit(20.0 * prior)) / (F.count(F.lit(1)) + 20.0)).alias("_cat_rate")
-    )
-    lines = lines.join(cat_rate, "category", "left")
+    lines = lines.join(
+        labelled.select("order_id", "returned", "in_training", month_start("created_at").alias("_month")),
+        "order_id",
+    )
+    prior = labelled.where("in_training").agg(F.avg(F.col("returned").cast("double"))).first()[0] or 0.0
+    lines = lines.join(past_category_rates(lines, prior), ["category", "_month"], "left")
     per_order = lines.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.log1p(F.coalesce(F.sum("sale_price"), F.lit(0.0))).alias("log_value"),
@@ -138,6 +173,7 @@ ORDER_NUMERIC = [
 def return_risk_model(spark: SparkSession, source_root: str) -> DataFrame:
     """Every order with its estimated probability of being returned."""
     feats = order_features(spark, source_root).withColumn("lines", F.col("lines").cast("double"))
+    feats = _stored(feats, "order-features")
     scored = fit_and_score(feats, ORDER_NUMERIC, [], "returned", "in_training", "return_probability")
     return scored.select("order_id", "created_at", "in_training", "returned", "return_probability")
 
@@ -189,7 +225,7 @@ VISIT_CATEGORICAL = ["landing_source", "browser"]
 def purchase_propensity_model(spark: SparkSession, source_root: str) -> DataFrame:
     """Every visit with its estimated probability of ending in a purchase,
     from what the visit showed before any purchase."""
-    feats = visit_features(spark, source_root)
+    feats = _stored(visit_features(spark, source_root), "visit-features")
     scored = fit_and_score(
         feats, VISIT_NUMERIC, VISIT_CATEGORICAL, "purchased", "in_training", "purchase_probability"
     )
@@ -200,5 +236,5 @@ def purchase_propensity_model(spark: SparkSession, source_root: str) -> DataFram
 
 def fit_propensity(spark: SparkSession, source_root: str, train_before: str = TRAIN_BEFORE):
     """The purchase-propensity pipeline fitted on visits started before the cut-off."""
-    feats = visit_features(spark, source_root, train_before)
+    feats = _stored(visit_features(spark, source_root, train_before), "visit-features")
     return fit(feats, VISIT_NUMERIC, VISIT_CATEGORICAL, "purchased", "in_training")

@@ -1,9 +1,10 @@
 """The nightly production build and its resumable retry.
 
 Order: freshness gate (an error stops everything), seed load, center snapshot
-with the last capture, staged orders, order lines, products v1 and v2, the
-incremental events load, enriched lines, then the mart.  Each step's checks run
-right after it; an error-level failure marks the step failed and skips every
+with the last capture, staged orders, products v1 and v2, order lines, the
+incremental events load, enriched lines, then the mart.  Products come before
+order lines because the checks of order lines look products up.  Each step's
+checks run right after it; an error-level failure marks the step failed and skips every
 step that reads its table, while warnings never stop anything.
 
 Every step's outcome is recorded in a build log beside the tables as soon as
@@ -40,9 +41,9 @@ STEPS = (
     Step("new_centers_seed_load"),
     Step("centers_snapshot_run"),
     Step("staged_orders_build"),
-    Step("staged_order_items_build"),
     Step("staged_products_v1_build"),
     Step("staged_products_v2_build"),
+    Step("staged_order_items_build"),
     Step("events_incremental_load"),
     Step("enriched_items_build", ("staged_order_items_build", "staged_products_v2_build")),
     Step("orders_mart_build", ("staged_orders_build", "enriched_items_build")),
