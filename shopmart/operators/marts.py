@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from shopmart.functions.scalars import elapsed_days, is_weekend
 
@@ -63,8 +62,9 @@ def column_values(df: DataFrame, col: str, limit: int | None = None) -> DataFram
     Ties are broken by value (code-point order, NULL last).  ``rank`` numbers
     the values from 1.  With a ``limit``, a ranking window keeps each task's
     top values before the final ordering; without one, the counted values are
-    sorted in range partitions and numbered with ``zipWithIndex``, so no
-    single task ever holds every distinct value.
+    sorted in range partitions and a value's rank is its place in its partition
+    plus the sizes of the partitions before, so no single task ever holds every
+    distinct value.
     """
     counted = df.groupBy(col).agg(F.count(F.lit(1)).alias("occurrences"))
     order = [F.desc("occurrences"), F.asc_nulls_last(col)]
@@ -73,10 +73,18 @@ def column_values(df: DataFrame, col: str, limit: int | None = None) -> DataFram
             col, "occurrences", F.row_number().over(Window.orderBy(*order)).cast("bigint").alias("rank")
         )
         return ranked.where(F.col("rank") <= limit)
-    ordered = counted.orderBy(*order)
-    schema = StructType(list(ordered.schema.fields) + [StructField("rank", LongType(), False)])
-    numbered = ordered.rdd.zipWithIndex().map(lambda pair: (*pair[0], pair[1] + 1))
-    return df.sparkSession.createDataFrame(numbered, schema)
+    # Stored, so that a value keeps its partition when tasks are repeated.
+    placed = (
+        counted.orderBy(*order)
+        .withColumns({"_part": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
+        .checkpoint()
+    )
+    # One row per partition.
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
+    starts = parts.select("_part", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    rank = F.col("_before") + F.col("_id") - F.col("_first") + 1
+    return placed.join(starts, "_part").select(col, "occurrences", rank.alias("rank"))
 
 
 def discover_values(df: DataFrame, col: str) -> list:

@@ -20,9 +20,10 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -38,6 +39,10 @@ TRAIN_BEFORE = "2026-04-01 00:00:00"
 # Statuses after which an order is either returned or never will be.
 SETTLED = ("complete", "returned", "cancelled")
 
+# Strengths of the penalty on return risk's weights, strongest first.  The first leaves no
+# weight, so orders without signal all get the overall return rate.
+RISK_PENALTIES = (1.0, 0.03, 0.01, 0.003)
+
 # Lines at the overall return rate that are added to each category's own.
 PRIOR_LINES = 20.0
 
@@ -53,9 +58,16 @@ def _cut(col: str, before: str):
     return F.col(col) < F.lit(before).cast("timestamp_ntz")
 
 
-def fit(rows: DataFrame, numeric: list[str], categorical: list[str], label: str, train: str):
+def fit(
+    rows: DataFrame, numeric: list[str], categorical: list[str], label: str, train: str,
+    penalties: tuple[float, ...] = (),
+):
     """Fit the feature pipeline and a logistic regression on rows where
-    ``train`` is true."""
+    ``train`` is true.
+
+    With ``penalties``, weights that do not help are set to zero, by the strength that
+    gives the lowest log loss in cross-validation on the training rows.
+    """
     indexers = [
         StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in categorical
     ]
@@ -72,8 +84,16 @@ def fit(rows: DataFrame, numeric: list[str], categorical: list[str], label: str,
     lr = LogisticRegression(
         featuresCol="features", labelCol="_label", maxIter=50, regParam=0.01, elasticNetParam=0.0
     )
+    learner = lr
+    if penalties:
+        learner = CrossValidator(
+            estimator=lr.copy({lr.elasticNetParam: 1.0}),
+            estimatorParamMaps=ParamGridBuilder().addGrid(lr.regParam, penalties).build(),
+            evaluator=MulticlassClassificationEvaluator(metricName="logLoss", labelCol="_label"),
+            numFolds=5, seed=1,
+        )
     data = rows.withColumn("_label", F.col(label).cast("double")).fillna(0.0, numeric)
-    return Pipeline(stages=stages + [assembler, lr]).fit(data.where(F.col(train)))
+    return Pipeline(stages=stages + [assembler, learner]).fit(data.where(F.col(train)))
 
 
 def apply_model(model, rows: DataFrame, numeric: list[str], categorical: list[str], score_name: str) -> DataFrame:
@@ -87,10 +107,10 @@ def apply_model(model, rows: DataFrame, numeric: list[str], categorical: list[st
 
 def fit_and_score(
     rows: DataFrame, numeric: list[str], categorical: list[str], label: str, train: str,
-    score_name: str,
+    score_name: str, penalties: tuple[float, ...] = (),
 ) -> DataFrame:
     """Fit on rows where ``train`` is true; score all rows."""
-    model = fit(rows, numeric, categorical, label, train)
+    model = fit(rows, numeric, categorical, label, train, penalties)
     return apply_model(model, rows, numeric, categorical, score_name)
 
 
@@ -174,7 +194,9 @@ def return_risk_model(spark: SparkSession, source_root: str) -> DataFrame:
     """Every order with its estimated probability of being returned."""
     feats = order_features(spark, source_root).withColumn("lines", F.col("lines").cast("double"))
     feats = _stored(feats, "order-features")
-    scored = fit_and_score(feats, ORDER_NUMERIC, [], "returned", "in_training", "return_probability")
+    scored = fit_and_score(
+        feats, ORDER_NUMERIC, [], "returned", "in_training", "return_probability", RISK_PENALTIES
+    )
     return scored.select("order_id", "created_at", "in_training", "returned", "return_probability")
 
 

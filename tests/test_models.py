@@ -29,6 +29,20 @@ def test_return_risk_scores_every_order(spark, sf001):
     undecided = scored.where("returned IS NULL")
     assert undecided.count() > 0 and undecided.where("in_training").count() == 0
 
+    # Held-out log loss no worse than always predicting the training base rate.
+    settled = scored.where("returned IS NOT NULL").select("in_training", "returned", "return_probability").collect()
+    train = [r for r in settled if r["in_training"]]
+    held = [r for r in settled if not r["in_training"]]
+    base = sum(r["returned"] for r in train) / len(train)
+
+    def loss(p, y):
+        p = min(max(p, 1e-9), 1 - 1e-9)
+        return -(math.log(p) if y else math.log(1 - p))
+
+    model_loss = sum(loss(r["return_probability"], r["returned"]) for r in held) / len(held)
+    base_loss = sum(loss(base, r["returned"]) for r in held) / len(held)
+    assert model_loss <= base_loss * 1.02
+
 
 def test_category_rates_use_earlier_months_only(spark):
     lines = spark.createDataFrame(
@@ -50,7 +64,7 @@ def test_learner_beats_a_constant_where_orders_carry_signal(spark):
         depth = draw.random()
         rows.append((i, depth, draw.random() < 0.6 * depth, i % 2 == 0))
     orders = spark.createDataFrame(rows, "order_id long, depth double, returned boolean, in_training boolean")
-    scored = models.fit_and_score(orders, ["depth"], [], "returned", "in_training", "p").collect()
+    scored = models.fit_and_score(orders, ["depth"], [], "returned", "in_training", "p", models.RISK_PENALTIES).collect()
     base = sum(r["returned"] for r in scored if r["in_training"]) / 2000
 
     def loss(chance):

@@ -208,6 +208,14 @@ def test_column_values_rank(spark):
     assert got == [("a", 2, 1), ("b", 2, 2), ("c", 1, 3), (None, 1, 4)]
 
 
+def test_column_values_rank_across_partitions(spark):
+    """Ranks run on over the sorted partitions without gaps."""
+    df = spark.range(5000).select((F.col("id") % 3001).cast("string").alias("s"))
+    got = [tuple(r) for r in marts.column_values(df.repartition(7), "s").orderBy("rank").collect()]
+    values = sorted((-(2 if v < 1999 else 1), str(v)) for v in range(3001))
+    assert got == [(v, -n, rank) for rank, (n, v) in enumerate(values, 1)]
+
+
 def test_pivot_names_collide(spark):
     with pytest.raises(ValueError):
         marts.pivot_sums("d", "v", ["Men", "MEN"])
