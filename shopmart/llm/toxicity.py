@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
@@ -113,14 +113,15 @@ def fit_grammar(docs: DataFrame, labels: DataFrame, texts_per_label: int = 4000,
     at least three of them and one in 200 hold it, at 20 times the rate of other texts.
     Without labelled texts of both kinds nothing is learned and every score is 0.
     """
-    order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (
-        labels.where("toxic in (0, 1)")
+    good, bad = (
+        # Every task keeps its own first rows only, so no task sees all ids of a label.
+        labels.where(F.col("toxic") == label)
         .select("doc_id", "toxic")
-        .withColumn("rank", F.row_number().over(order))
-        .where(F.col("rank") <= texts_per_label)
-        .drop("rank")
+        .orderBy(F.xxhash64("doc_id"), "doc_id")
+        .limit(texts_per_label)
+        for label in (0, 1)
     )
+    chosen = good.union(bad)
     # At most twice texts_per_label narrow rows are broadcast.
     sample = store(
         docs.where("text is not null")
