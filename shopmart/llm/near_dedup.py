@@ -93,12 +93,14 @@ def candidate_pairs(places: DataFrame) -> DataFrame:
     """Pairs ``a`` > ``b`` of texts that are neighbours in some order of the forest.
 
     In every region, each text meets its neighbour in the order, which shares the longest
-    prefix, and the region's first text.
+    prefix, and the region's first text.  In a region of three, the outer two meet as well,
+    as the first text may lie between them.
     """
     deeper = F.when(F.col("texts") > CROWD, F.xxhash64("region", "next")).otherwise(F.col("region"))
     order = Window.partitionBy("part").orderBy("next", "doc_id")
     near = places.withColumn("part", deeper).withColumn("neighbour", F.lag("doc_id").over(order))
-    others = F.explode(F.array_distinct(F.array("first", "neighbour"))).alias("other")
+    near = near.withColumn("outer", F.when(F.col("texts") == 3, F.lag("doc_id", 2).over(order)))
+    others = F.explode(F.array_distinct(F.array("first", "neighbour", "outer"))).alias("other")
     return (
         near.select("doc_id", others)
         .where("other <> doc_id")

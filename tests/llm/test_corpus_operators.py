@@ -268,6 +268,13 @@ def test_near_copies_in_a_crowd(spark, nothing):
     assert near_dedup.find_near_copies(nothing).count() == 0
 
 
+def test_all_pairs_of_a_region_of_three(spark):
+    rows = [(7, 1, 10), (1, 1, 20), (9, 1, 30), (2, 2, 10), (3, 2, 20)]
+    sizes = {1: (1, 3), 2: (2, 2)}
+    places = spark.createDataFrame([(*row, *sizes[row[1]]) for row in rows], "doc_id long, region long, next long, first long, texts long")
+    assert {tuple(pair) for pair in near_dedup.candidate_pairs(places).collect()} == {(7, 1), (9, 1), (9, 7), (3, 2)}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     found = {r["node"]: r["component"] for r in connected_components(links).collect()}
