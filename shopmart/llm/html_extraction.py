@@ -3,8 +3,9 @@
 Pages of one host are filled from one template.  A wrapper is a union-free regular
 expression over page tokens: it starts as one page and is aligned with further pages of the
 host.  Runs that repeat become repeated groups, runs that only one side has become optional,
-and texts that differ become slots.  What stays equal is the template; the container whose
-slots take most of the text holds the article.
+and texts that differ become slots.  What stays equal is the template.  Every page is matched
+with the wrapper of its host from its first token to its last, and its text is what fills
+slots, groups and optional parts.
 """
 
 from __future__ import annotations
@@ -12,7 +13,8 @@ from __future__ import annotations
 import html
 import json
 import re
-from collections import Counter
+from bisect import bisect_left
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pandas as pd
@@ -23,7 +25,6 @@ from pyspark.sql import functions as F
 from shopmart.llm.common import slices
 
 PAGES_PER_HOST = 6
-TOKENS_PER_PAGE = 4000
 LONGEST_GROUP = 8
 
 _TOKEN = re.compile(
@@ -43,8 +44,8 @@ INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small "
     "span strike strong sub sup time tt u var wbr".split()
 )
-SURROUNDINGS = frozenset("head nav footer aside form button select textarea dialog".split())
-# Parts of class names, ids and roles that mark what is not the article.
+SURROUNDINGS = frozenset("head nav footer aside button select textarea dialog".split())
+# Parts of class names, ids and roles that hint at what is not the article.
 MARKS = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie "
     "cookies disqus footer header menu modal nav navbar navigation newsletter notice notices popup "
@@ -54,25 +55,30 @@ MARKS = frozenset(
 
 
 class Text:
-    """A run of text, the path of containers around it and what kind of place that is."""
+    """A run of text, where it stands, and the containers around it that hints speak against."""
 
-    __slots__ = ("block", "kept", "path", "value")
+    __slots__ = ("article", "block", "doubts", "token", "value")
 
-    def __init__(self, value: str, path: tuple[str, ...], kept: bool, block: int):
-        self.value, self.path, self.kept, self.block = value, path, kept, block
+    def __init__(self, value: str, block: int, token: int, article: bool, doubts: tuple[int, ...]):
+        self.value, self.block, self.token, self.article, self.doubts = value, block, token, article, doubts
 
 
 def read_page(page: str) -> tuple[list[Text], list[str]]:
-    """The texts of a page and its tokens: tags by name, and ``#`` for a text."""
+    """The texts of a page outside its surroundings, and all its tokens.
+
+    Tokens are tags by name, and ``#`` for a text.
+    """
     texts: list[Text] = []
     tokens: list[str] = []
-    open_: list[tuple[str, str, bool]] = []
+    # Name, whether it is inside surroundings, whether inside an article, doubted containers.
+    open_: list[tuple[str, bool, bool, tuple[int, ...]]] = []
     block = 0
     for found in _TOKEN.finditer(page):
         closing, name, rest, text = found.group(2, 3, 4, 5)
+        _, around, article, doubts = open_[-1] if open_ else ("", False, False, ())
         if text is not None:
-            kept = not open_ or open_[-1][2]
-            texts.append(Text(text, tuple(label for _, label, _ in open_), kept, block))
+            if not around and text:
+                texts.append(Text(text, block, len(tokens), article, doubts))
             if text.strip():
                 tokens.append("#")
             continue
@@ -85,145 +91,199 @@ def read_page(page: str) -> tuple[list[Text], list[str]]:
         if name not in CONTAINERS:
             continue
         if closing:
-            names = [n for n, _, _ in open_]
+            names = [n for n, *_ in open_]
             if name in names:
                 del open_[len(names) - 1 - names[::-1].index(name) :]
         elif not rest.endswith("/"):
-            inside = not open_ or open_[-1][2]
-            marks = re.split(r"[^a-z]+", " ".join(_NAMES.findall(rest)).lower())
-            article = any(n in ("article", "main") for n, _, _ in open_)
-            around = name in SURROUNDINGS or (name == "header" and not article)
-            label = ".".join([name, *filter(None, marks)])
-            open_.append((name, label, inside and not around and MARKS.isdisjoint(marks)))
+            around = around or name in SURROUNDINGS or (name == "header" and not article)
+            words = re.split(r"[^a-z]+", " ".join(_NAMES.findall(rest)).lower())
+            if name == "form" or not MARKS.isdisjoint(words):
+                doubts = (*doubts, found.start())
+            open_.append((name, around, article or name in ("article", "main"), doubts))
     return texts, tokens
 
 
+def _size(texts: list[Text]) -> int:
+    return sum(len(t.value.strip()) for t in texts)
+
+
+def _main_part(texts: list[Text], in_articles: bool) -> list[Text]:
+    """The texts of a page's article and main elements, or all texts, without doubted containers.
+
+    A hint only counts against a container that holds at most half of these texts, so it
+    cannot drop the main one.
+    """
+    if in_articles and any(t.article and t.value.strip() for t in texts):
+        texts = [t for t in texts if t.article]
+    room: Counter[int] = Counter()
+    for text in texts:
+        for container in text.doubts:
+            room[container] += len(text.value.strip())
+    total = _size(texts)
+    return [t for t in texts if all(2 * room[container] > total for container in t.doubts)]
+
+
 def fold(tokens: list[str]) -> list[str]:
     """Write runs of equal token groups as one repeated group."""
+    return _fold(tokens)[0]
+
+
+def _fold(tokens: list[str]) -> tuple[list[str], list[int]]:
+    """The folded tokens, and where each of them starts in ``tokens``."""
     folded: list[str] = []
-    for token in tokens:
+    starts: list[int] = []
+    for at, token in enumerate(tokens):
         folded.append(token)
+        starts.append(at)
         for size in range(1, min(LONGEST_GROUP, len(folded) - 1) + 1):
+            # Equal groups end alike, and so does a group that repeats once more.
+            before = folded[-size - 1]
+            if before != folded[-1] and not before.endswith(")+"):
+                continue
             group = folded[-size:]
             if group == folded[-2 * size : -size]:
-                del folded[-2 * size :]
+                del folded[-2 * size :], starts[-2 * size + 1 :]
                 folded.append(f"({' '.join(group)})+")
                 break
-            if folded[-size - 1] == f"({' '.join(group)})+":
-                del folded[-size:]
+            if before == f"({' '.join(group)})+":
+                del folded[-size:], starts[-size:]
                 break
-    return folded
+    return folded, starts
+
+
+def _members(group: str) -> list[str]:
+    """The tokens of a repeated group; groups inside it stay whole.  Other tokens have none."""
+    if not group.endswith(")+"):
+        return []
+    members: list[str] = []
+    depth = 0
+    for part in group[1:-2].split(" "):
+        if depth:
+            members[-1] += " " + part
+        else:
+            members.append(part)
+        depth += part.count("(") - part.count(")")
+    return members
 
 
-def align(wrapper: list[str], page: list[str]) -> list[str]:
-    """Generalize a wrapper so that it also matches ``page``.
+def _steps(wrapper: list[str], page: list[str]) -> Iterator[tuple[int, int, int, int, bool]]:
+    """Walk through a wrapper and a page: the part of either side, and whether they match.
 
-    At a mismatch, the nearest token that both sides share again is searched; what either
-    side has before it becomes optional.  A group met once on one side and repeatedly on the
-    other stays a repeated group.
+    At a mismatch, the nearest token that both sides share again is searched.  A search looks
+    no further than the walk then moves on, so the work grows with the length of the sides only.
     """
-    merged: list[str] = []
+    plain = [token.removesuffix("?") for token in wrapper]
+    places: defaultdict[str, list[int]] = defaultdict(list)
+    for at, token in enumerate(page):
+        places[token].append(at)
     w = p = 0
-    while w < len(wrapper) and p < len(page):
-        plain = wrapper[w].removesuffix("?")
-        if plain == page[p]:
-            merged.append(wrapper[w])
-            w, p = w + 1, p + 1
-            continue
-        for side, at, other, start in ((wrapper, w, page, p), (page, p, wrapper, w)):
-            if side[at].endswith(")+"):
-                group = side[at][1:-2].split(" ")
-                if other[start : start + len(group)] == group:
-                    merged.append(side[at])
-                    w, p = (w + 1, p + len(group)) if side is wrapper else (w + len(group), p + 1)
+    while w < len(plain) and p < len(page):
+        next_w, next_p, same = w + 1, p + 1, plain[w] == page[p]
+        if not same and (group := _members(plain[w])) and page[p : p + len(group)] == group:
+            next_p, same = p + len(group), True
+        elif not same and (group := _members(page[p])) and plain[w : w + len(group)] == group:
+            next_w, same = w + len(group), True
+        elif not same:
+            next_w, next_p, nearest = len(plain), len(page), len(plain) + len(page)
+            for at in range(w, len(plain)):
+                if at - w >= nearest:
                     break
-        else:
-            skip_w, skip_p = _meeting(wrapper, w, page, p)
-            merged += [_optional(t) for t in (*wrapper[w:skip_w], *page[p:skip_p])]
-            w, p = skip_w, skip_p
-    return merged + [_optional(t) for t in (*wrapper[w:], *page[p:])]
+                found = places.get(plain[at], ())
+                first = bisect_left(found, p)
+                if first < len(found) and at - w + found[first] - p < nearest:
+                    next_w, next_p, nearest = at, found[first], at - w + found[first] - p
+        yield w, next_w, p, next_p, same
+        w, p = next_w, next_p
+    if w < len(plain) or p < len(page):
+        yield w, len(plain), p, len(page), False
 
 
-def _optional(token: str) -> str:
-    return token if token.endswith("?") else token + "?"
+def align(wrapper: list[str], page: list[str]) -> list[str]:
+    """Generalize a wrapper so that it also matches ``page``.
 
+    What either side has alone becomes optional.  A group met once on one side and repeatedly
+    on the other stays a repeated group.
+    """
+    merged: list[str] = []
+    for w, next_w, p, next_p, same in _steps(wrapper, page):
+        if same:
+            merged += page[p:next_p] if next_w - w > 1 else wrapper[w:next_w]
+        else:
+            merged += [t if t.endswith("?") else t + "?" for t in (*wrapper[w:next_w], *page[p:next_p])]
+    return merged
 
-def _meeting(a: list[str], i: int, b: list[str], j: int) -> tuple[int, int]:
-    """The nearest pair of places behind ``i`` and ``j`` with the same token."""
-    first_b: dict[str, int] = {}
-    for at in range(len(b) - 1, j - 1, -1):
-        first_b[b[at]] = at
-    best = min(
-        ((at - i + first_b[t.removesuffix("?")] - j, at) for at, t in enumerate(a[i:], i) if t.removesuffix("?") in first_b),
-        default=None,
-    )
-    if best is None:
-        return len(a), len(b)
-    return best[1], first_b[a[best[1]].removesuffix("?")]
+
+def _with_template(texts: list[Text], tokens: list[str], template: dict[str, int]) -> list[str]:
+    """The tokens of a page, with the number of the template's text where one stands."""
+    tokens = list(tokens)
+    for text in texts:
+        number = template.get(text.value.strip())
+        if number is not None:
+            tokens[text.token] = f"#{number}"
+    return tokens
 
 
 def infer_wrapper(pages: list[str]) -> dict:
     """The wrapper of a host from some of its pages.
 
-    ``pattern`` is the expression, ``root`` the path of the container with the article, and
-    ``template`` the texts outside articles that all pages share where others differ.
+    ``pattern`` is the expression and ``template`` the texts that all pages share; ``#3`` in
+    the pattern is the place of the fourth of them and ``#`` a slot.  Pages that share more
+    than half of their text are copies of each other and do not show what the template is.
+    ``in_articles`` tells whether article and main elements hold the text: at least a quarter
+    of it, as short articles can have longer surroundings and teasers are shorter still.
     """
-    read = [read_page(page) for page in pages]
+    read = [read_page(page) for page in dict.fromkeys(pages)]
+    inside = sum(_size([t for t in texts if t.article]) for texts, _ in read)
+    in_articles = 4 * inside >= sum(_size(texts) for texts, _ in read)
+    values = [{t.value.strip() for t in _main_part(texts, in_articles)} - {""} for texts, _ in read]
+    shared = set.intersection(*values) if len(read) > 1 else set()
+    if 2 * len(values) * sum(map(len, shared)) > sum(len(text) for own in values for text in own):
+        shared = set()
+    template = {text: number for number, text in enumerate(sorted(shared))}
     pattern: list[str] = []
-    for number, (_, tokens) in enumerate(read):
-        folded = fold(tokens[:TOKENS_PER_PAGE])
+    # Without texts of a template, every text of every page fills a slot.
+    for number, (texts, tokens) in enumerate(read if template else []):
+        folded = fold(_with_template(texts, tokens, template))
         pattern = align(pattern, folded) if number else folded
-    room: Counter[tuple[str, ...]] = Counter()
-    seen: Counter[str] = Counter()
-    for texts, _ in read:
-        kept = [t for t in texts if t.kept and t.value.strip()]
-        seen.update({t.value.strip() for t in kept})
-        for text in kept:
-            room[_article(text.path) or text.path] += len(text.value)
-    articles = {path: size for path, size in room.items() if _article(path)}
-    root = max((articles or room).items(), key=lambda item: (item[1], item[0]), default=((), 0))[0]
-    shared = {text for text, count in seen.items() if count == len(pages)}
-    template = shared if len(pages) > 1 and len(shared) < len(seen) and not articles else set()
-    return {"pattern": " ".join(pattern), "root": list(root), "template": sorted(template)}
-
-
-def _article(path: tuple[str, ...]) -> tuple[str, ...]:
-    """The path down to the outermost article or main element, empty if there is none."""
-    for depth, label in enumerate(path):
-        if label.split(".")[0] in ("article", "main"):
-            return path[: depth + 1]
-    return ()
+    return {"pattern": pattern, "template": list(template), "in_articles": in_articles}
+
+
+def _template_tokens(tokens: list[str], pattern: list[str]) -> set[int]:
+    """Places in ``tokens`` where the wrapper has a text of the template as well."""
+    folded, starts = _fold(tokens)
+    starts.append(len(tokens))
+    return {
+        at
+        for _, _, p, next_p, same in _steps(pattern, folded)
+        if same
+        for at in range(starts[p], starts[next_p])
+        if tokens[at][0] == "#" != tokens[at]
+    }
 
 
 def apply_wrapper(page: str, wrapper: dict) -> str:
-    """The article of a page: its blocks in page order, one a line.
+    """The main text of a page: its blocks in page order, one a line.
 
-    A page that lacks the wrapper's container was made from another template; it is read
-    with a wrapper of its own.
+    The page is matched with the wrapper as a whole.  Texts of the template are left out;
+    what fills slots, groups and optional parts is taken, and so are parts that the wrapper
+    does not know.
     """
-    texts, _ = read_page(page)
-    chosen = _under(texts, wrapper)
-    if not any(t.value.strip() for t in chosen):
-        chosen = _under(texts, infer_wrapper([page]))
+    texts, tokens = read_page(page)
+    texts = _main_part(texts, wrapper["in_articles"])
+    template = {text: number for number, text in enumerate(wrapper["template"])}
+    numbered = _with_template(texts, tokens, template)
+    if numbered != tokens:
+        fixed = _template_tokens(numbered, wrapper["pattern"])
+        # A word that all pages have inside a sentence is no template: only whole blocks are.
+        filled = {t.block for t in texts if t.value.strip() and t.token not in fixed}
+        texts = [t for t in texts if t.block in filled]
     blocks: dict[int, list[str]] = {}
-    for text in chosen:
+    for text in texts:
         blocks.setdefault(text.block, []).append(text.value)
     lines = (" ".join(html.unescape("".join(parts)).split()) for parts in blocks.values())
     return "\n".join(line for line in lines if line)
 
 
-def _under(texts: list[Text], wrapper: dict) -> list[Text]:
-    root, template = tuple(wrapper["root"]), set(wrapper["template"])
-    in_article = bool(_article(root))
-    return [
-        t
-        for t in texts
-        if t.kept
-        and (bool(_article(t.path)) if in_article else t.path[: len(root)] == root)
-        and t.value.strip() not in template
-    ]
-
-
 def host(url: Column) -> Column:
     return F.coalesce(F.lower(F.regexp_extract(url, r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/@?#]*@)?([^/:?#]*)", 1)), F.lit(""))
 

@@ -227,6 +227,22 @@ def test_wrapper_folds_and_aligns():
     assert html_extraction.align(list("abd"), list("acd")) == ["a", "b?", "c?", "d"]
 
 
+def test_wrapper_takes_all_slots_of_a_page():
+    def page(name, count):
+        rows = "".join(f"<tr><td>{name} row {i}</td></tr>" for i in range(count))
+        return f"<body class='no-sidebar'><p>All rights reserved</p><div>{name} begins</div><table>{rows}</table><div>{name} <b>and</b> ends<p>Next</p></div><p>Imprint</p>"
+
+    wrapper = html_extraction.infer_wrapper([page("First", 1), page("Second", 3000)])
+    for name, count in (("Third", 2), ("Fourth", 5000)):
+        rows = [f"{name} row {i}" for i in range(count)]
+        assert html_extraction.apply_wrapper(page(name, count), wrapper).split("\n") == [f"{name} begins", *rows, f"{name} and ends"]
+
+
+def test_class_words_do_not_drop_the_main_container():
+    for page in ("<body class='no-sidebar'><p>Long story</p>", "<article class='has-comments'><p>Long story</p><div class='comments'>me</div></article>", "<form><p>Long story</p></form>"):
+        assert html_extraction.apply_wrapper(page, html_extraction.infer_wrapper([page])) == "Long story"
+
+
 def test_repeated_passages(docs, nothing):
     seen, rows = set(), by_id(repeats.cut_repeats(docs))
     for row in docs.orderBy("doc_id").collect():
