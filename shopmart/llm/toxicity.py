@@ -3,8 +3,10 @@
 Single words say little: an insult that is denied or quoted is not one that is hurled at the
 reader.  Small transducers read a clause word by word, each keeping its own state: whether a
 negation still holds, whether speech is being reported, whether somebody is addressed.  Their
-composition sends every insult or threat of the clause to one of a few channels.  What the
-channels weigh, and which words insult at all, is learned from labelled documents.
+composition sends every insult of the clause to one of a few channels.  A threat needs no
+insult: it is a clause in which a speaker intends to do harm to somebody, whatever its words
+weigh alone.  What the channels weigh, and which words insult at all, is learned from labelled
+documents.
 """
 
 from __future__ import annotations
@@ -25,13 +27,71 @@ STEM_LENGTHS = (4, 5, 6)
 # Words before a negation stops to hold, and before an address does.
 NEGATION_REACH = 3
 ADDRESS_REACH = 6
-CHANNELS = ("plain", "negated", "reported", "addressed")
+CHANNELS = ("plain", "negated", "reported", "addressed", "threat")
+THREAT = CHANNELS.index("threat")
+# Labels may hold no threat at all, so these many toxic and other ones are taken as seen before.
+THREATS_BEFORE = (18, 2)
 
 # Function words of the transducers, in English, German, French and Spanish.
 NEGATIONS = frozenset("not no never nor isn aren nicht kein keine nie jamais ne ni nunca jamás".split())
 REPORTS = frozenset("said says wrote called quoted sagte schrieb nannte dit écrit appelé dijo escribió llamó".split())
 ADDRESSES = frozenset("you your yours du dich dir ihr euch tu toi te vous tú usted ustedes vosotros".split())
 
+# A threat is an intent, a harmful verb and a target.  In English the intent follows its
+# speaker; elsewhere the verb form names the speaker.
+SPEAKERS = frozenset("i we".split())
+SPEAKER_REACH = 2
+SPOKEN_INTENTS = frozenset("will ll shall going gonna".split())
+INTENTS = frozenset("werde werden vais allons voy vamos".split())
+# Words that start a part of the clause with another subject, which the intent does not reach.
+TURNS = frozenset(
+    "if when unless because that who which before until while so he she they nobody anybody anyone somebody someone "
+    "wenn weil dass damit bevor niemand jemand si quand parce que qui cuando porque quien nadie alguien".split()
+)
+_FRENCH = "tuer blesser frapper égorger étrangler poignarder assassiner torturer".split()
+_SPANISH = "matar herir golpear apuñalar estrangular asesinar torturar degollar".split()
+HARMS = frozenset(
+    "kill hurt harm murder stab strangle choke behead butcher slaughter maim torture rape "
+    "töten umbringen verletzen erschießen erstechen abstechen erwürgen ermorden verprügeln foltern".split()
+    + _FRENCH
+    + _SPANISH
+)
+# Forms that hold the intent as well, and forms that hold the target.
+INTENDED_HARMS = frozenset([v + e for v in _FRENCH for e in ("ai", "ons")] + [v + e for v in _SPANISH for e in ("é", "emos")])
+AIMED_HARMS = frozenset(v + e for v in _SPANISH for e in ("te", "os"))
+ALL_HARMS = HARMS | INTENDED_HARMS | AIMED_HARMS
+# Targets behind the verb, words between the two, and targets that can also come before it.
+TARGETS = frozenset(
+    "you ya him her them family wife husband mother father parents kids children son daughter "
+    "familie kinder famille enfants familia hijos".split()
+)
+LINKS = frozenset("all both each every single last one of your the whole entire deine eure ta tes votre vos a à tu tus toute toda".split())
+PRONOUNS = frozenset("dich dir euch te t toi vous ti os usted ustedes".split())
+
+
+def threatens(clause: list[str]) -> bool:
+    """Whether the words of a clause are a threat that is neither denied nor reported."""
+    speaker = negated = 0
+    intent = aimed = harm = False
+    for word in clause:
+        if word in REPORTS:
+            return False
+        if harm and (word in TARGETS or word in PRONOUNS):
+            return True
+        harm = harm and word in LINKS
+        aimed = aimed or word in PRONOUNS
+        if word in TURNS:
+            intent = False
+        elif word in INTENTS or (speaker and word in SPOKEN_INTENTS):
+            intent = True
+        elif word in ALL_HARMS and not negated and (intent or word in INTENDED_HARMS):
+            if aimed or word in AIMED_HARMS:
+                return True
+            harm = True
+        speaker = SPEAKER_REACH if word in SPEAKERS else max(speaker - 1, 0)
+        negated = NEGATION_REACH if word in NEGATIONS else max(negated - 1, 0)
+    return False
+
 
 class Grammar:
     """The learned words and the composed transducers."""
@@ -61,9 +121,10 @@ class Grammar:
             negated = NEGATION_REACH if word in NEGATIONS else max(negated - 1, 0)
             addressed = ADDRESS_REACH if word in ADDRESSES else max(addressed - 1, 0)
             reported = reported or word in REPORTS
+        found[THREAT] += threatens(clause)
 
     def matches(self, text: str) -> np.ndarray:
-        """Total weight that the clauses of a text send through every channel."""
+        """Total weight that the clauses of a text send through every channel; a threat weighs 1."""
         found = np.zeros(len(CHANNELS))
         text = text.lower()
         words = set(self._words.findall(text))
@@ -71,13 +132,16 @@ class Grammar:
             self._known.clear()
         for word in words.difference(self._known):
             self._known[word] = self._weight(word)
-        if any(map(self._known.get, words)):
+        if any(map(self._known.get, words)) or not ALL_HARMS.isdisjoint(words):
             for clause in self._clauses.split(text):
                 self._read(self._words.findall(clause), found)
         return np.log1p(found)
 
     def calibrate(self, found: np.ndarray, toxic: np.ndarray, ridge: float = 0.05) -> None:
         """Fit the channels' weights and the offset by logistic regression."""
+        before = np.zeros((sum(THREATS_BEFORE), len(CHANNELS)))
+        before[:, THREAT] = np.log1p(1)
+        found, toxic = np.vstack([found, before]), np.concatenate([toxic, np.repeat([1, 0], THREATS_BEFORE)])
         columns = np.column_stack([found, np.ones(len(found))])
         weights = np.zeros(columns.shape[1])
         penalty = ridge * np.eye(len(weights))

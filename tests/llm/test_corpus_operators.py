@@ -152,6 +152,20 @@ def test_grammar_tells_denied_and_reported_insults_apart():
         assert np.flatnonzero(grammar.matches(text)).tolist() == [channel]
 
 
+def test_threats_without_insults(spark):
+    # All texts are made up for the test.
+    rows = [(i, f"{WORDS[i % 30]} {i}" + (" zorgul" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(200)]
+    made = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    grammar = toxicity.fit_grammar(made.select("doc_id", "text"), made)
+    threats = ["I will find you and hurt you", "We're going to kill your whole family.", "Ich werde dich töten", "Je vais te tuer", "Je te tuerai", "Voy a matarte", "Te voy a matar"]
+    others = [
+        "I will find you and help you", "I will not hurt you", "He said I will hurt you", "Smoking will kill you", "I will kill time with you",
+        "I will call you if they hurt you", "Did it hurt you?", "Ich werde dich nicht verletzen", "Je vais tuer le temps",
+    ]
+    for text in threats + others:
+        assert (grammar.score(grammar.matches(text)) >= 0.7) == (text in threats), text
+
+
 def test_benchmark_passages(spark, docs, nothing):
     some = [r["text"] for r in docs.orderBy("doc_id").collect()]
     items = [("1", some[4]), ("2", some[64][20:120]), ("3", "word"), ("10", None), (None, some[5]), ("4", "never there at all")]
