@@ -243,6 +243,14 @@ def near_copies(spark: SparkSession, source_root: str) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """One document of every component, columns unchanged; rows without an id stay."""
-    dropped = find_near_copies(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti")
+    """Exactly one row of every component, columns unchanged: the one with the smallest ``doc_id``.
+
+    Rows are told apart by a stored number of their own, so rows that repeat an id or have none
+    are compared like others.
+    """
+    rows = store(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered")
+    found = find_near_copies(rows.select(F.col("__row").alias("doc_id"), "text"))
+    components = found.select(F.col("doc_id").alias("__row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__row")).alias("first")
+    kept = rows.select("__row", "doc_id").join(components, "__row").groupBy("component_id").agg(first)
+    return rows.join(kept.select("first.__row"), "__row", "left_semi").select(docs.columns)

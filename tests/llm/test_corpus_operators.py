@@ -305,6 +305,12 @@ def test_all_pairs_of_a_region_of_three(spark):
     assert {tuple(pair) for pair in near_dedup.candidate_pairs(places).collect()} == {(7, 1), (9, 1), (9, 7), (3, 2)}
 
 
+def test_one_row_of_near_copies_stays(spark):
+    rows = [(5, "one two"), (5, "one two"), (None, "one two"), (3, "one two"), (7, "three"), (7, "three"), (None, "four"), (None, "four"), (8, None), (9, None)]
+    kept = near_dedup.drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [(3, "one two"), (7, "three"), (None, "four"), (8, None), (9, None)]))
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     found = {r["node"]: r["component"] for r in connected_components(links).collect()}
