@@ -45,12 +45,14 @@ def source_targets(sizes: DataFrame, cycle: int = 3, most_epochs: int = 3) -> Da
         .withColumn("total", F.sum("source_size").over(whole))
         .withColumn("level", (F.col("total") - F.col("limited")) / F.col("weight_left"))
     )
-    # The level at the first source that stays below its limit holds for all after it.
-    free = F.min(F.when(F.col("room") >= F.col("level"), F.struct("room", "level"))).over(whole)
+    # The level at the first source that stays below its limit holds for all after it.  Sources
+    # with equal room are told apart by their place in the order.
+    shared = shared.withColumn("place", F.row_number().over(by_room))
+    free = F.min(F.when(F.col("room") >= F.col("level"), F.struct("place", "level"))).over(whole)
     return shared.withColumn("free", free).select(
         "source",
         "source_size",
-        F.when(F.col("room") < F.col("free.room"), F.col("source_size") * F.lit(float(most_epochs)))
+        F.when(F.col("place") < F.col("free.place"), F.col("source_size") * F.lit(float(most_epochs)))
         .otherwise(F.least(F.col("weight") * F.col("free.level"), F.col("source_size") * F.lit(float(most_epochs))))
         .alias("target"),
     )

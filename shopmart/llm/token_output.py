@@ -9,8 +9,10 @@ sequences, any sequence, or any document by its offset, is read in place from a
 
 from __future__ import annotations
 
+import functools
 import json
 import os
+import re
 import unicodedata
 import zlib
 from array import array
@@ -32,6 +34,29 @@ SEQUENCES_PER_BATCH = 64
 INDEX = "part int, file string, first long, n_tokens long, doc_id {doc_id}"
 
 
+# Scripts whose characters were added to Unicode at different times; the pattern libraries may
+# disagree there, so texts with such characters go to the tokenizer as a whole.
+OTHER_SCRIPTS = r"\u0530-\u1dff\u2070-\u209f\u2c00-\U0010ffff"
+
+
+@functools.cache
+def _members(member: str) -> str:
+    """What a class member such as ``\\p{L}`` stands for outside ``OTHER_SCRIPTS``, as ranges."""
+    texts = "".join(c for c in map(chr, range(0x2C00)) if not re.match(f"[{OTHER_SCRIPTS}]", c))
+    return "".join(f"\\u{ord(run[0]):04x}-\\u{ord(run[-1]):04x}" for run in regex.findall(f"{member}+", texts))
+
+
+def plain_pattern(pattern: str) -> re.Pattern:
+    """A split pattern for Python's own matcher, which is the faster one but knows no ``\\p``.
+
+    Letters, numbers and spaces must stand inside classes, as in ``[^\\s\\p{L}]``.  Finds the
+    same matches as the original in texts without ``OTHER_SCRIPTS``.
+    """
+    for member in (r"\p{L}", r"\p{N}", r"\s"):
+        pattern = pattern.replace(member, _members(member))
+    return re.compile(pattern)
+
+
 class WordEncoder:
     """Encodes texts word by word, keeping the ids of words seen before.
 
@@ -41,15 +66,13 @@ class WordEncoder:
     """
 
     MOST_WORDS = 300_000
-    # Scripts whose characters were added to Unicode at different times; the pattern
-    # libraries may disagree there, so such texts go to the tokenizer as a whole.
-    OTHER_SCRIPTS = regex.compile(r"[\u0530-\u1dff\u2070-\u209f\u2c00-\U0010ffff]")
+    OTHER = re.compile(f"[{OTHER_SCRIPTS}]")
 
     def __init__(self, tokenizer_json: str):
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         spec = json.loads(tokenizer_json)
         split = spec["pre_tokenizer"]["pretokenizers"][0]
-        self._words = regex.compile(split["pattern"]["Regex"])
+        self._words = plain_pattern(split["pattern"]["Regex"])
         self._special = [t["content"] for t in spec["added_tokens"]]
         self._bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         # Ids as packed 32-bit integers, which take a quarter of the room of Python numbers.
@@ -69,7 +92,7 @@ class WordEncoder:
         return unicodedata.normalize("NFC", text).lower()
 
     def encode(self, text: str, end_id: int) -> np.ndarray:
-        if any(t in text for t in self._special) or self.OTHER_SCRIPTS.search(text):
+        if any(t in text for t in self._special) or (not text.isascii() and self.OTHER.search(text)):
             ids = self._tokenizer.encode(text, add_special_tokens=False).ids
             return np.array([*ids, end_id], dtype=np.uint32)
         words = self._words.findall(self._normalize(text))
@@ -83,6 +106,12 @@ class WordEncoder:
         return np.frombuffer(b"".join([*map(known.__getitem__, words), end]), dtype=np.uint32)
 
 
+@functools.lru_cache(maxsize=1)
+def worker_encoder(tokenizer_json: str) -> WordEncoder:
+    """One encoder per Python worker process, so that later tasks start with its known words."""
+    return WordEncoder(tokenizer_json)
+
+
 class SequenceWriter:
     """Packs runs of ids into equal-length sequences and writes them batch by batch."""
 
@@ -182,7 +211,7 @@ def write_tokens(
             for batch in slices(whole, "text", 4 << 20):
                 if writer is None:
                     system, path, name = attempt_file(folder, ".arrow")
-                    encoder = WordEncoder(tokenizer.value)
+                    encoder = worker_encoder(tokenizer.value)
                     writer = SequenceWriter(system, path, length, encoder.id_type(end_id))
                 first, count = [], []
                 for text in batch["text"]:

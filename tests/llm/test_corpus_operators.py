@@ -6,6 +6,7 @@ import os
 import random
 import re
 import zlib
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -72,29 +73,33 @@ def test_exact_copies(docs, nothing):
     assert exact_dedup.find_copies(nothing).count() == 0
 
 
-def test_mix_meets_every_budget(docs, nothing):
-    plan = mixing.plan_mix(docs)
-    rows = plan.collect()
-    taken, sizes, targets = {}, {}, {}
-    for row in rows:
-        assert 0 <= row["taken"] <= 3 * row["size"]
-        taken[row["source"]] = taken.get(row["source"], 0) + row["taken"]
-        sizes[row["source"]], targets[row["source"]] = row["source_size"], row["target"]
+def fair_shares(sizes):
+    """Targets by repeated sharing: whoever is above three times its size stops there."""
     order = sorted(sizes, key=lambda s: (s is None, s))
     weights = {s: i % 3 + 1 for i, s in enumerate(order)}
     want, open_, left = {}, set(order), sum(sizes.values())
-    while True:
-        share = {s: left * weights[s] / sum(weights[o] for o in open_) for s in open_}
+    while open_:
+        share = {s: Fraction(left * weights[s], sum(weights[o] for o in open_)) for s in open_}
         full = {s for s in open_ if share[s] > 3 * sizes[s]}
         if not full:
-            want |= share
-            break
+            return want | share
         for s in full:
             want[s] = 3 * sizes[s]
             left -= want[s]
         open_ -= full
-    for source in order:
-        assert targets[source] == pytest.approx(want[source])
+    return want
+
+
+def test_mix_meets_every_budget(docs, nothing):
+    plan = mixing.plan_mix(docs)
+    taken, sizes, targets = {}, {}, {}
+    for row in plan.collect():
+        assert 0 <= row["taken"] <= 3 * row["size"]
+        taken[row["source"]] = taken.get(row["source"], 0) + row["taken"]
+        sizes[row["source"]], targets[row["source"]] = row["source_size"], row["target"]
+    want = fair_shares(sizes)
+    for source in want:
+        assert targets[source] == pytest.approx(float(want[source]))
         assert taken[source] == pytest.approx(targets[source], abs=1.01)
     mixed = mixing.mix_documents(docs)
     assert mixed.columns == docs.columns
@@ -102,6 +107,23 @@ def test_mix_meets_every_budget(docs, nothing):
     assert mixing.plan_mix(nothing).count() == 0
 
 
+def test_targets_of_sources_that_tie(spark):
+    draw = random.Random(8)
+    cases = [[100, 200], [100, 50, 500, 100], [0, 0, 0], [5]]
+    cases += [[w % 3 * 50 + 50 if draw.random() < 0.7 else draw.randint(0, 900) for w in range(draw.randint(1, 7))] for _ in range(12)]
+    for case in cases:
+        sizes = dict(zip("abcdefg", case))
+        frame = spark.createDataFrame(list(sizes.items()), "source string, source_size long").coalesce(1)
+        found = {r["source"]: r["target"] for r in mixing.source_targets(frame).collect()}
+        assert found == pytest.approx({s: float(t) for s, t in fair_shares(sizes).items()}), case
+
+
+def test_mix_of_tied_sources_is_whole(spark):
+    rows = [(i, "one two three four five", "b" if i % 3 else "a") for i in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert mixing.mix_documents(docs).select(F.sum(mixing.n_words(F.col("text")))).first()[0] == 150
+
+
 def test_token_files_round_trip(docs, nothing, tmp_path):
     from tokenizers import Tokenizer
 
