@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import functools
 import os
+import struct
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -44,31 +45,39 @@ def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     front of it starts.  Leaf i of the tree holds the rank of that token joined with the next
     one, together with i, so that the least value names the leftmost of the lowest pairs.
     """
-    n = len(piece)
+    n, rank_of = len(piece), ranks.get
     width = 1 << max(n - 1, 1).bit_length()
+    none = NO_PAIR * width
     end, before = list(range(1, n + 1)), list(range(-1, n - 1))
-    leaves = [ranks.get(piece[i : i + 2], NO_PAIR) * width + i for i in range(n - 1)]
-    tree = [NO_PAIR * width] * width + leaves + [NO_PAIR * width] * (width - n + 1)
-    for node in range(width - 1, 0, -1):
-        tree[node] = min(tree[2 * node], tree[2 * node + 1])
-
-    def put(start: int, rank: int) -> None:
-        node, value = width + start, rank * width + start
-        while node and tree[node] != value:
-            tree[node] = value
-            node >>= 1
-            value = min(tree[2 * node], tree[2 * node + 1]) if node else value
-
-    while tree[1] < NO_PAIR * width:
-        left = tree[1] % width
+    tree = [none] * (2 * width)
+    for i in range(n - 1):
+        tree[width + i] = rank_of(piece[i : i + 2], NO_PAIR) * width + i
+    for node in range((width + n - 1) // 2, 0, -1):
+        a, b = tree[2 * node], tree[2 * node + 1]
+        tree[node] = a if a < b else b
+    while (least := tree[1]) < none:
+        left = least % width
         right = end[left]
         stop = end[left] = end[right]
-        put(right, NO_PAIR)
+        changed = [(right, none)]
         if stop < n:
             before[stop] = left
-        put(left, ranks.get(piece[left : end[stop]], NO_PAIR) if stop < n else NO_PAIR)
+            changed.append((left, rank_of(piece[left : end[stop]], NO_PAIR) * width + left))
+        else:
+            changed.append((left, none))
         if left:
-            put(before[left], ranks.get(piece[before[left] : stop], NO_PAIR))
+            start = before[left]
+            changed.append((start, rank_of(piece[start:stop], NO_PAIR) * width + start))
+        for leaf, value in changed:
+            node = width + leaf
+            while tree[node] != value:
+                tree[node] = value
+                if node == 1:
+                    break
+                other = tree[node ^ 1]
+                if other < value:
+                    value = other
+                node >>= 1
     tokens, at = [], 0
     while at < n:
         tokens.append(ranks[piece[at : end[at]]])
@@ -94,7 +103,7 @@ class ByteEncoder:
     def _pack(self, piece: bytes) -> bytes:
         whole = self._ranks.get(piece)
         ids = merge_bytes(piece, self._ranks) if whole is None else [whole]
-        return b"".join(i.to_bytes(ID_BYTES, "little") for i in ids)
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers in a row."""
