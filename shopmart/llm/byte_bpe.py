@@ -91,7 +91,7 @@ class ByteEncoder:
     ``MOST_KNOWN`` bounds the memory of what is kept (some 250 bytes each), not the results.
     """
 
-    MOST_KNOWN = 1_000_000
+    MOST_KNOWN = 500_000
     OTHER = regex.compile(f"[{OTHER_SCRIPTS}]")
 
     def __init__(self, rank_file: bytes):
