@@ -6,8 +6,8 @@ compares the current state with the open versions on the key: a key whose
 tracked values differ (NULL equal to NULL, text compared exactly) has its open
 version closed at the run time and a new version opened; a key seen for the
 first time opens a version; unchanged keys and keys missing from the current
-state are left as they are.  The run is one full outer join on the key
-followed by an explode, so it is a single shuffle regardless of history size.
+state are left as they are.  The run is one full outer join of the open versions and the
+current state followed by an explode, so closed versions take no part in it.
 """
 
 from __future__ import annotations
@@ -19,6 +19,10 @@ from pyspark.sql import functions as F
 
 HISTORY_COLUMNS = ("scd_id", "updated_at", "valid_from", "valid_to")
 
+# What a run did with a version: closed it, opened it or kept it open.
+OUTCOME = "_outcome"
+CLOSED, OPENED, KEPT = "closed", "opened", "kept"
+
 
 def scd_id(key: str, valid_from: Column) -> Column:
     """Version id: a hash of the key and the version start."""
@@ -58,18 +62,22 @@ def classify(history: DataFrame, current: DataFrame, key: str, check_cols) -> Da
     return joined.withColumn("_change", change)
 
 
-def scd2(history: DataFrame | None, current: DataFrame, key: str, check_cols, run_at) -> DataFrame:
-    """The history after one run at ``run_at`` over ``current``."""
+def advance(opened: DataFrame | None, current: DataFrame, key: str, check_cols, run_at) -> DataFrame:
+    """What a run at ``run_at`` over ``current`` makes of the open versions ``opened``.
+
+    Returns those versions, closed ones with their end, and the new ones; ``_outcome`` tells
+    them apart.
+    """
     check_cols = list(check_cols)
-    if history is None:
-        return open_versions(current.dropDuplicates([key]), key, check_cols, run_at)
+    if opened is None:
+        started = open_versions(current.dropDuplicates([key]), key, check_cols, run_at)
+        return started.withColumn(OUTCOME, F.lit(OPENED))
     cols = [key, *check_cols, *HISTORY_COLUMNS]
-    closed = history.where(F.col("valid_to").isNotNull()).select(*cols)
-    labelled = classify(history, current, key, check_cols)
+    labelled = classify(opened, current, key, check_cols)
     ts = F.lit(run_at).cast("timestamp_ntz")
-    kept = F.struct(*[F.col(c).alias(c) for c in cols])
+    kept = F.struct(*[F.col(c).alias(c) for c in cols], F.lit(KEPT).alias(OUTCOME))
     ended = F.struct(
-        *[F.col(c).alias(c) for c in cols if c != "valid_to"], ts.alias("valid_to")
+        *[F.col(c).alias(c) for c in cols if c != "valid_to"], ts.alias("valid_to"), F.lit(CLOSED).alias(OUTCOME)
     )
     started = F.struct(
         F.col("_k").alias(key),
@@ -78,14 +86,24 @@ def scd2(history: DataFrame | None, current: DataFrame, key: str, check_cols, ru
         ts.alias("updated_at"),
         ts.alias("valid_from"),
         F.lit(None).cast("timestamp_ntz").alias("valid_to"),
+        F.lit(OPENED).alias(OUTCOME),
     )
     versions = F.when(F.col("_change") == "new", F.array(started)).when(
         F.col("_change") == "changed", F.array(ended, started)
     ).otherwise(F.array(kept))
-    current_side = labelled.select(F.explode(versions).alias("v")).select(
-        *[F.col(f"v.{c}").alias(c) for c in cols]
+    return labelled.select(F.explode(versions).alias("v")).select(
+        *[F.col(f"v.{c}").alias(c) for c in [*cols, OUTCOME]]
     )
-    return closed.unionByName(current_side)
+
+
+def scd2(history: DataFrame | None, current: DataFrame, key: str, check_cols, run_at) -> DataFrame:
+    """The history after one run at ``run_at`` over ``current``."""
+    if history is None:
+        return advance(None, current, key, check_cols, run_at).drop(OUTCOME)
+    closed = history.where(F.col("valid_to").isNotNull())
+    opened = history.where(F.col("valid_to").isNull())
+    moved = advance(opened, current, key, check_cols, run_at).drop(OUTCOME)
+    return closed.select(moved.columns).unionByName(moved)
 
 
 def history_from_captures(captures: DataFrame, key: str, check_cols, at: str) -> DataFrame:

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopmart.operators import history, quality
+from shopmart.operators import quality
 from shopmart.operators.asof import as_of_join
 from shopmart.plans import contracts, suites
+from shopmart.plans.histories import HistoryTable, capture_times, replay
 from shopmart.session import configure, new_work_dir
-from shopmart.sources.tables import load_csv, read_source, table_exists, write_table
+from shopmart.sources.tables import load_csv, read_source, write_table
 
 KEY = "id"
 TRACKED = ("name", "latitude", "longitude")
@@ -48,39 +49,14 @@ def load_seed(spark: SparkSession, csv_path: str, table_path: str) -> tuple[Data
 
 # ---- history -----------------------------------------------------------------
 
-class CenterHistory:
+def center_history(spark: SparkSession, path: str) -> HistoryTable:
     """The growing type-2 history table of distribution centers."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-
-    def exists(self) -> bool:
-        return table_exists(self.spark, self.path)
-
-    def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path)
-
-    def run(self, current: DataFrame, run_at) -> DataFrame:
-        """One snapshot run at ``run_at``; returns the stored history."""
-        old = self.read() if self.exists() else None
-        new = history.scd2(old, current.select(KEY, *TRACKED), KEY, TRACKED, run_at)
-        write_table(new, self.path, "Type-2 history of distribution centers.")
-        return self.read()
-
-
-def capture_times(captures: DataFrame) -> list:
-    """Distinct capture instants, oldest first (one per snapshot run)."""
-    return [r[0] for r in captures.select("captured_at").distinct().orderBy("captured_at").collect()]
+    return HistoryTable(spark, path, KEY, TRACKED)
 
 
 def replay_history(spark: SparkSession, captures: DataFrame, path: str, runs=None) -> DataFrame:
     """Run the snapshot once per capture in capture order (or for ``runs``)."""
-    hist = CenterHistory(spark, path)
-    out = None
-    for at in runs if runs is not None else capture_times(captures):
-        out = hist.run(captures.where(F.col("captured_at") == F.lit(at)), at)
-    return out
+    return replay(center_history(spark, path), captures, runs)
 
 
 def centers_history_replay(spark: SparkSession, source_root: str) -> DataFrame:

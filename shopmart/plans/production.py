@@ -92,7 +92,7 @@ class ProductionBuild:
         run_at = captures.agg(F.max("captured_at")).first()[0]
         # Running the same capture again is a no-op, so a resumed build may
         # repeat this step safely.
-        centers.CenterHistory(self.spark, self.wh.path("center_history")).run(last, run_at)
+        centers.center_history(self.spark, self.wh.path("center_history")).run(last, run_at)
         return 0
 
     def _events(self) -> int:

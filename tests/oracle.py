@@ -14,6 +14,7 @@ TABLES = (
     "products",
     "web_events",
     "center_captures",
+    "product_captures",
     "new_centers",
 )
 

@@ -97,5 +97,5 @@ def test_snapshot_rerun_changes_nothing(spark, sf001, tmp_path):
     path = str(tmp_path / "history")
     first = centers.replay_history(spark, captures, path, runs=runs)
     before = sorted(map(tuple, first.collect()), key=str)
-    again = centers.CenterHistory(spark, path).run(captures.where(F.col("captured_at") == runs[1]), runs[1])
+    again = centers.center_history(spark, path).run(captures.where(F.col("captured_at") == runs[1]), runs[1])
     assert sorted(map(tuple, again.collect()), key=str) == before
