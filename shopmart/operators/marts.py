@@ -152,17 +152,20 @@ def dim_orders(
     orders: DataFrame,
     enriched: DataFrame,
     departments: list | None = None,
+    first: DataFrame | None = None,
 ) -> DataFrame:
     """The order mart: one row per staged order row.
 
     ``orders`` are staged orders, ``enriched`` the enriched lines.  Department
     columns follow ``departments``, discovered from the enriched lines when not
-    given.  Orders without lines keep NULL totals.
+    given.  Orders without lines keep NULL totals.  ``first`` holds the first order time
+    per user; it is needed where ``orders`` are not all orders of their users.
     """
     if departments is None:
         departments = discover_values(enriched, "product_department")
     measures = order_measures(enriched, departments)
-    first = first_order_created(orders)
+    if first is None:
+        first = first_order_created(orders)
     joined = attach_first_order(attach_measures(orders, measures), first)
     return joined.select(
         "order_id",

@@ -60,14 +60,22 @@ class BuildResult:
 
 
 class Warehouse:
-    """Raw sources below ``source_root``; built tables below ``out_root``."""
+    """Raw sources below ``source_root``; built tables below ``out_root``.
 
-    def __init__(self, spark: SparkSession, source_root: str, out_root: str | None = None):
+    ``given`` holds raw sources that come from elsewhere, by name.
+    """
+
+    def __init__(
+        self, spark: SparkSession, source_root: str, out_root: str | None = None, given: dict | None = None
+    ):
         self.spark = configure(spark)
         self.source_root = source_root
+        self.given = given or {}
         self.out_root = (out_root or new_work_dir(spark, "warehouse")).rstrip("/")
 
     def source(self, name: str) -> DataFrame:
+        if name in self.given:
+            return self.given[name]
         return read_source(self.spark, self.source_root, name)
 
     def path(self, name: str) -> str:

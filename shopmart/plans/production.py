@@ -53,9 +53,11 @@ STEPS = (
 class ProductionBuild:
     """One build of every table below ``out_root`` at ``as_of``."""
 
-    def __init__(self, spark: SparkSession, source_root: str, out_root: str, as_of=NIGHTLY_AS_OF):
+    def __init__(
+        self, spark: SparkSession, source_root: str, out_root: str, as_of=NIGHTLY_AS_OF, given: dict | None = None
+    ):
         self.spark = configure(spark)
-        self.wh = builds.Warehouse(spark, source_root, out_root)
+        self.wh = builds.Warehouse(spark, source_root, out_root, given)
         self.as_of = events.as_timestamp(as_of)
         self.fs = FileSystem(spark)
         self.log_path = self.wh.path(f"_build_log/{self.as_of.strftime('%Y%m%dT%H%M%S')}.json")
