@@ -16,6 +16,7 @@ passes every check except the not-null ones.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,9 +72,12 @@ class Check:
             parts = []
             if self.min_value is not None:
                 parts.append(c < F.lit(self.min_value))
+                if isinstance(self.min_value, (int, float)):
+                    # NaN sorts above every number, so no minimum would find it.
+                    parts.append(F.isnan(c))
             if self.max_value is not None:
                 parts.append(c > F.lit(self.max_value))
-            pred = parts[0] if len(parts) == 1 else (parts[0] | parts[1])
+            pred = reduce(lambda a, b: a | b, parts)
         else:
             raise ValueError(f"{self.kind} is not a row-level check")
         if self.where is not None:

@@ -52,6 +52,15 @@ def session_source(events: DataFrame) -> DataFrame:
     )
 
 
+def visit_starts(events: DataFrame) -> DataFrame:
+    """When each visit began, whose it was (NULL for guests) and its traffic source."""
+    return events.groupBy("session_id").agg(
+        F.min("user_id").alias("user_id"),
+        F.min("created_at").alias("started_at"),
+        _first_by_order("traffic_source", "sequence_number", "event_id").alias("traffic_source"),
+    )
+
+
 def sessionize_by_gap(
     events: DataFrame,
     user: str = "user_id",

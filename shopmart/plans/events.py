@@ -3,7 +3,8 @@
 The table is stored by UTC day of ``created_at`` (see ``DayTable``).  A run
 is a pure function of the deliveries it can see (``ingested_at`` before the
 run's ``as_of``) and of the stored table, so running it again with the same
-``as_of`` gives the same table.
+``as_of`` gives the same table.  A run without ``as_of`` takes the current time (UTC) and
+every delivery there is; each such run is a run of its own.
 
 Incremental run, with the default windows:
 
@@ -30,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmart.operators import incremental, quality
+from shopmart.operators.changes import fingerprint
 from shopmart.operators.staging import STAGED_EVENT_COLUMNS, stage_events
 from shopmart.plans import suites
 from shopmart.session import configure, new_work_dir
@@ -48,6 +50,11 @@ def as_timestamp(value) -> dt.datetime | None:
     return dt.datetime.fromisoformat(str(value))
 
 
+def current_time() -> dt.datetime:
+    """Now, as a UTC instant without a zone, like the table's timestamps."""
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
+
 def distinct_days(days: DataFrame) -> list[str]:
     """The distinct values of a one-column date DataFrame as day names
     (NULL as the NULL day), collected; callers keep the list small."""
@@ -83,9 +90,10 @@ class EventsLoad:
     def token(self, as_of, full_refresh: bool) -> str:
         """Run id: one per ``as_of`` and added columns, so a run started again
         after a stop finds and finishes its staged output.  A full refresh
-        ignores what is stored and gets an id of its own each time."""
+        ignores what is stored, and a run without ``as_of`` loads what is due whenever it
+        runs; both get an id of their own each time."""
         stamp = as_of.strftime("%Y%m%dT%H%M%S%f") if as_of else "all"
-        if full_refresh:
+        if full_refresh or as_of is None:
             stamp += f"-{uuid.uuid4().hex[:12]}"
         extra = ("+" + "+".join(self.extra_columns)) if self.extra_columns else ""
         return f"{'refresh' if full_refresh else 'run'}-{stamp}{extra}"
@@ -108,9 +116,11 @@ class EventsLoad:
             return token
         full = full_refresh or not self.table.exists() or not self.table.days()
         seen = as_timestamp((self.table.manifest() or {}).get("as_of"))
-        if not full and seen is not None:
+        if not full and seen is not None and as_of is not None:
             as_of = max(as_of, seen)
         visible = self.visible(deliveries, as_of)
+        if as_of is None and not full_refresh:
+            as_of = current_time()
         stamp = as_of.isoformat(sep=" ") if as_of else None
         if full:
             self.table.stage(staged_latest(visible, self.extra_columns), token, None, stamp)
@@ -156,6 +166,12 @@ class EventsLoad:
         self.apply(deliveries, as_of, full_refresh)
         return self.table.read()
 
+    def run_checked(self, deliveries: DataFrame, as_of=None) -> DataFrame:
+        """One scheduled run followed by its key checks; returns the whole table."""
+        out = self.run(deliveries, as_of)
+        self.record_checks()
+        return out
+
     def record_checks(self) -> DataFrame:
         """Run the event key checks on the stored table and keep the report
         beside it (``_quality``, which table readers skip)."""
@@ -299,3 +315,43 @@ def merge_upsert(spark: SparkSession, source_root: str) -> DataFrame:
     )
     batch = staged_latest(window)
     return upsert_batch(DayTable(spark, path), batch)
+
+
+# ---- audit of the stored table ---------------------------------------------------
+
+# Runs of the audited table: at 01:00 UTC on every eighth day.
+AUDIT_EVERY_DAYS = 8
+
+
+def audit_table(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Per day: events of the source, and how many the stored table lacks, holds outdated or twice.
+
+    An event's true row is the staged form of its latest delivery.  Rows are compared by
+    fingerprint, so one short row per event is moved instead of all its columns.
+    """
+    truth = staged_latest(deliveries)
+    row = fingerprint(STAGED_EVENT_COLUMNS)
+    true_rows = truth.select(KEY, F.to_date("created_at").alias("event_date"), row.alias("true_row"))
+    copies = stored.groupBy(KEY, row.alias("stored_row")).agg(F.count(F.lit(1)).alias("copies"))
+    per_event = (
+        true_rows.join(copies, KEY, "left")
+        .groupBy(KEY, "event_date")
+        .agg(
+            F.coalesce(F.sum("copies"), F.lit(0)).alias("copies"),
+            F.coalesce(F.max(F.col("stored_row") == F.col("true_row")), F.lit(False)).alias("current"),
+        )
+    )
+    return per_event.groupBy("event_date").agg(
+        F.count(F.lit(1)).alias("source_events"),
+        F.count_if(F.col("copies") == 0).alias("missing_events"),
+        F.count_if((F.col("copies") > 0) & ~F.col("current")).alias("outdated_events"),
+        F.count_if(F.col("copies") > 1).alias("repeated_events"),
+    )
+
+
+def events_load_audit(spark: SparkSession, source_root: str) -> DataFrame:
+    """Faults, per day, of a table that was loaded every eighth day only."""
+    deliveries = _deliveries(spark, source_root)
+    run_times = daily_run_times(REPLAY_FIRST_DAY, REPLAY_LAST_DAY)[::AUDIT_EVERY_DAYS]
+    stored = run_schedule(spark, deliveries, _events_path(spark, "events_load_audit"), run_times)
+    return audit_table(stored, deliveries)

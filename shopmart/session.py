@@ -12,6 +12,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from shopmart.functions.scalars import register_functions
+
 # Settings the jobs rely on for correct results: timestamps are UTC instants.
 REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -27,12 +29,16 @@ ADAPTIVE_CONF = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Pin the settings the jobs need; leave cluster-tuned settings alone."""
+    """Pin the settings the jobs need; leave cluster-tuned settings alone.
+
+    Every job starts with this, so the library's SQL functions exist in its session from then on.
+    """
     for key, value in REQUIRED_CONF.items():
         spark.conf.set(key, value)
     for key, value in ADAPTIVE_CONF.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
+    register_functions(spark)
     work_root(spark)
     return spark
 

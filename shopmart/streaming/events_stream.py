@@ -151,20 +151,17 @@ def _as_rows(counts: DataFrame) -> DataFrame:
     )
 
 
-def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame | None:
+def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
     """Windows still held in the aggregation state (not yet final)."""
-    for op in range(4):
-        try:
-            state = spark.read.format("statestore").option("operatorId", op).load(checkpoint)
-        except Exception:
-            continue
-        if "window" in state.schema["key"].dataType.fieldNames():
-            return state.select(
-                F.col("key.window").alias("w"),
-                F.col("key.event_type").alias("event_type"),
-                F.col("value.count").alias("events"),
-            )
-    return None
+    operators = spark.read.format("state-metadata").load(checkpoint)
+    # One row per stateful operator of the query.
+    [counting] = operators.where("operatorName = 'stateStoreSave'").select("operatorId").distinct().collect()
+    state = spark.read.format("statestore").option("operatorId", counting[0]).load(checkpoint)
+    return state.select(
+        F.col("key.window").alias("w"),
+        F.col("key.event_type").alias("event_type"),
+        F.col("value.count").alias("events"),
+    )
 
 
 def run_hourly_counts(spark: SparkSession, stream: DataFrame, work: str) -> DataFrame:
@@ -187,8 +184,7 @@ def run_hourly_counts(spark: SparkSession, stream: DataFrame, work: str) -> Data
     final = spark.read.schema(
         "window_start timestamp_ntz, event_type string, events bigint"
     ).parquet(f"{work}/final_windows")
-    pending = open_windows(spark, f"{work}/checkpoint")
-    return final if pending is None else final.unionByName(_as_rows(pending))
+    return final.unionByName(_as_rows(open_windows(spark, f"{work}/checkpoint")))
 
 
 def hourly_event_counts_stream(spark: SparkSession, source_root: str) -> DataFrame:
