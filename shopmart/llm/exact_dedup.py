@@ -79,7 +79,9 @@ def find_copies(docs: DataFrame, filter_bits: int = 26) -> DataFrame:
         .agg(F.max_by("doc_id", order).alias(own + "keep"), F.count("*").alias(own + "size"))
         .where(F.col(own + "size") > 1)
     )
-    joined = rows.join(groups, own + "hash", "left")
+    # Most texts are unique and have no hash; a key of their own spreads them over the tasks.
+    alone = F.concat(F.lit("-"), F.hex(F.xxhash64("doc_id")))
+    joined = rows.withColumn(own + "hash", F.coalesce(own + "hash", alone)).join(groups, own + "hash", "left")
     keep = F.when(F.col(own + "size").isNull(), F.col("doc_id")).otherwise(F.col(own + "keep"))
     return (
         joined.withColumn("keep_id", keep)

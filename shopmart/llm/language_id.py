@@ -91,19 +91,32 @@ class ContextTrees:
         return sums
 
 
-def fit_languages(labelled: DataFrame, texts_per_language: int = 300) -> tuple[list[str], ContextTrees]:
+def fit_languages(
+    labelled: DataFrame, texts_per_language: int = 300, most_chars: int = 100_000
+) -> tuple[list[str], ContextTrees]:
     """Fit context trees on up to ``texts_per_language`` whole texts of every language.
 
     The sample holds the texts with the smallest hashes of id and text, so reruns agree.
-    Only texts of up to 100,000 characters enter it.  Rows without text or ``lang`` teach
-    nothing.
+    Only texts of up to ``most_chars`` characters enter it.  Rows without text or ``lang``
+    teach nothing, and repeated rows count once.  The sample is chosen by hashes alone; only
+    the chosen texts are moved.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id", "text"), "doc_id")
-    sample = (
-        labelled.where("lang is not null and length(text) between 1 and 100000")
-        .select("doc_id", "lang", "text")
+    texts_of = (
+        labelled.where("lang is not null")
+        .where(F.length("text").between(1, most_chars))
+        .select("lang", "text", F.xxhash64("doc_id", "text").alias("key"))
+    )
+    order = Window.partitionBy("lang").orderBy("key")
+    chosen = (
+        texts_of.select("lang", "key").distinct()
         .withColumn("rank", F.row_number().over(order))
         .where(F.col("rank") <= texts_per_language)
+        .drop("rank")
+    )
+    # At most texts_per_language short rows for each language.
+    sample = (
+        texts_of.join(F.broadcast(chosen), ["lang", "key"])
+        .dropDuplicates(["lang", "key"])
         .select("lang", F.encode("text", "utf-8").alias("text"))
     )
     texts: dict[str, list[bytes]] = {}

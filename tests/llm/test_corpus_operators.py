@@ -337,3 +337,16 @@ def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     found = {r["node"]: r["component"] for r in connected_components(links).collect()}
     assert found == {i: 0 for i in range(41)} | {100: 100, 101: 100}
+
+
+def test_unique_texts_are_spread_over_tasks(spark):
+    rows = [(i, f"text {i}" if i % 50 else "copy") for i in range(1, 2001)]
+    found = exact_dedup.find_copies(spark.createDataFrame(rows, "doc_id long, text string")).hint("merge")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sizes = found.groupBy(F.spark_partition_id()).count().toPandas()["count"]
+        assert sizes.max() < 600 and found.where("kept").count() == 1961
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
