@@ -109,7 +109,7 @@ def run_events_stream(
     return writer.start()
 
 
-def _source_glob(source_root: str, name: str) -> str:
+def source_glob(source_root: str, name: str) -> str:
     return f"{source_root.rstrip('/')}/{{{name}.parquet}}"
 
 
@@ -118,7 +118,7 @@ def events_stream_load(spark: SparkSession, source_root: str) -> DataFrame:
     configure(spark)
     schema = read_source(spark, source_root, "web_events").schema
     work = new_work_dir(spark, "events_stream_load")
-    stream = delivery_stream(spark, _source_glob(source_root, "web_events"), schema)
+    stream = delivery_stream(spark, source_glob(source_root, "web_events"), schema)
     sink = EventsStreamSink(spark, f"{work}/staged_events")
     query = run_events_stream(spark, stream, sink.table.path, f"{work}/checkpoint", sink)
     query.awaitTermination()
@@ -193,5 +193,5 @@ def hourly_event_counts_stream(spark: SparkSession, source_root: str) -> DataFra
     configure(spark)
     schema = read_source(spark, source_root, "web_events").schema
     work = new_work_dir(spark, "hourly_event_counts")
-    stream = delivery_stream(spark, _source_glob(source_root, "web_events"), schema)
+    stream = delivery_stream(spark, source_glob(source_root, "web_events"), schema)
     return run_hourly_counts(spark, stream, work)
