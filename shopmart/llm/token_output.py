@@ -65,7 +65,7 @@ class WordEncoder:
     row.  The tokenizer's own model encodes every new word.
     """
 
-    MOST_WORDS = 300_000
+    MOST_WORDS = 600_000
     OTHER = re.compile(f"[{OTHER_SCRIPTS}]")
 
     def __init__(self, tokenizer_json: str):
