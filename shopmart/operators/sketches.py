@@ -1,8 +1,9 @@
 """Approximate aggregates for whole-clickstream reports.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``) with a 1%
-relative standard error, so every group stays well inside a 5% error bound;
-sketches merge map-side, so only a fixed-size sketch per group is shuffled.
+Distinct counts use HyperLogLog sketches that keep a list of hashes while a group
+is small, so small groups are counted almost exactly, and have a relative standard
+error below 1% beyond that: every group stays well inside a 5% error bound.
+Sketches merge map-side, so only a sketch of bounded size per group is shuffled.
 Quantiles use Spark's Greenwald-Khanna summaries (``percentile_approx``) with a
 rank error of ``1 / accuracy``.  Heavy hitters are found from per-value counts
 that are combined before the shuffle, then compared with a share of the total.
@@ -13,12 +14,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DISTINCT_RSD = 0.01
+# Binary logarithm of a full sketch's number of registers.
+DISTINCT_REGISTERS = 14
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct(col: str, rsd: float = DISTINCT_RSD) -> Column:
-    return F.approx_count_distinct(col, rsd)
+def approx_distinct(col: str, registers: int = DISTINCT_REGISTERS) -> Column:
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, registers))
 
 
 def approx_quantiles(col: str, qs, accuracy: int = QUANTILE_ACCURACY) -> Column:

@@ -11,9 +11,10 @@ re-runs that batch id from its offset log, and a batch already published is
 skipped.
 
 ``hourly_counts`` counts events per hour window and type.  Deliveries later
-than a day are ignored, each event id counts once, and the watermark (25 hours
-on event time) bounds both the de-duplication state and the window state:
-windows are emitted once, when no later delivery can still count for them.
+than a day are ignored and each event id counts once, by its first delivery.
+The watermark (25 hours on event time) bounds both the state per event and the
+window state: windows are emitted once, when no later delivery can still count
+for them.
 """
 
 from __future__ import annotations
@@ -133,14 +134,17 @@ WATERMARK_DELAY = "25 hours"
 
 def hourly_counts(deliveries: DataFrame) -> DataFrame:
     """Events per hour window of ``created_at`` and type, each id once,
-    deliveries more than a day late ignored.  Works on streams and tables."""
+    deliveries more than a day late ignored.  An event has the type of its
+    first counting delivery.  Works on streams and tables."""
     counted = deliveries.where(
         F.col("ingested_at") <= F.col("created_at") + F.expr(LATE_LIMIT)
     ).withColumn("_event_time", F.col("created_at").cast("timestamp"))
     if deliveries.isStreaming:
         counted = counted.withWatermark("_event_time", WATERMARK_DELAY)
-    deduped = counted.dropDuplicates(["id", "_event_time"])
-    return deduped.groupBy(F.window("_event_time", "1 hour").alias("w"), "event_type").agg(
+    first = counted.groupBy("id", "_event_time").agg(
+        F.min_by("event_type", "ingested_at").alias("event_type")
+    )
+    return first.groupBy(F.window("_event_time", "1 hour").alias("w"), "event_type").agg(
         F.count(F.lit(1)).alias("events")
     )
 
@@ -152,16 +156,27 @@ def _as_rows(counts: DataFrame) -> DataFrame:
 
 
 def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """Windows still held in the aggregation state (not yet final)."""
+    """Windows that are not final yet: events counted so far, and events whose
+    first delivery may still change."""
     operators = spark.read.format("state-metadata").load(checkpoint)
     # One row per stateful operator of the query.
-    [counting] = operators.where("operatorName = 'stateStoreSave'").select("operatorId").distinct().collect()
-    state = spark.read.format("statestore").option("operatorId", counting[0]).load(checkpoint)
-    return state.select(
-        F.col("key.window").alias("w"),
-        F.col("key.event_type").alias("event_type"),
-        F.col("value.count").alias("events"),
+    saved = operators.where("operatorName = 'stateStoreSave'").select("operatorId").distinct().collect()
+    states = [
+        spark.read.format("statestore").option("operatorId", row[0]).load(checkpoint) for row in saved
+    ]
+    [windows] = [s for s in states if "window" in s.schema["key"].dataType.names]
+    [firsts] = [s for s in states if "_event_time" in s.schema["key"].dataType.names]
+    counted = windows.select(
+        F.col("key.window").alias("w"), "key.event_type", F.col("value.count").alias("events")
+    )
+    # The state of min_by holds the value first, then what it is ordered by.
+    event_type = firsts.schema["value"].dataType.names[0]
+    waiting = firsts.select(
+        F.window("key._event_time", "1 hour").alias("w"),
+        F.col(f"value.{event_type}").alias("event_type"),
+        F.lit(1).alias("events"),
     )
+    return counted.unionByName(waiting).groupBy("w", "event_type").agg(F.sum("events").alias("events"))
 
 
 def run_hourly_counts(spark: SparkSession, stream: DataFrame, work: str) -> DataFrame:

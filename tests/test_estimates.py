@@ -64,3 +64,13 @@ def test_top_brands_bounds(spark, sf001):
             assert brand not in got
     for brand, est in got.items():
         assert abs(est - exact[brand]) <= 0.005 * n
+
+
+def test_small_groups_are_counted_exactly(spark):
+    from pyspark.sql import functions as F
+
+    from shopmart.operators import sketches
+
+    rows = spark.range(2000).select("id", F.explode(F.sequence(F.lit(0), F.col("id") % 20)).alias("n"))
+    found = rows.withColumn("visit", F.concat_ws("-", "id", "n")).groupBy("id").agg(sketches.approx_distinct("visit").alias("visits"))
+    assert found.where("visits <> id % 20 + 1").count() == 0

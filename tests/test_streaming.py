@@ -60,3 +60,30 @@ def test_hourly_counts_resume_after_a_stop(spark, sf001, tmp_path):
         spark, events_stream.delivery_stream(spark, glob, raw.schema, 2), work
     )
     assert_same_rows(resumed, load("hourly_event_counts"), sf001)
+
+
+def test_hourly_counts_take_the_first_delivery(spark, tmp_path):
+    """Made-up events whose type differs between deliveries, within a batch and over batches."""
+    source, work = str(tmp_path / "deliveries"), str(tmp_path / "work")
+    schema = "id long, created_at timestamp_ntz, ingested_at timestamp_ntz, event_type string"
+
+    def deliver(name, rows):
+        values = ", ".join(f"({i}, timestamp_ntz'2026-01-{c}', timestamp_ntz'2026-01-{g}', '{t}')" for i, c, g, t in rows)
+        frame = spark.sql(f"SELECT * FROM VALUES {values} AS t(id, created_at, ingested_at, event_type)")
+        frame.selectExpr("cast(id AS long) AS id", "created_at", "ingested_at", "event_type").coalesce(1).write.parquet(f"{source}/{name}")
+        stream = events_stream.delivery_stream(spark, f"{source}/*/*.parquet", schema)
+        found = events_stream.run_hourly_counts(spark, stream, work).collect()
+        return sorted((r["window_start"].strftime("%d %H"), r["event_type"], r["events"]) for r in found)
+
+    first = [
+        (1, "01 10:05:00", "01 12:00:00", "cart"),
+        (1, "01 10:05:00", "01 11:00:00", "home"),
+        (2, "01 10:30:00", "01 11:00:00", "home"),
+        (3, "01 10:40:00", "02 11:00:00", "home"),
+    ]
+    assert deliver("a", first) == [("01 10", "home", 2)]
+    again = [(2, "01 10:30:00", "01 13:00:00", "cart"), (4, "01 10:59:00", "01 13:00:00", "cart")]
+    assert deliver("b", again) == [("01 10", "cart", 1), ("01 10", "home", 2)]
+    assert deliver("c", [(5, "09 10:00:00", "09 10:00:00", "home")]) == [
+        ("01 10", "cart", 1), ("01 10", "home", 2), ("09 10", "home", 1)
+    ]
