@@ -208,12 +208,30 @@ def test_benchmark_passages(spark, docs, nothing):
                         own |= ids
                         hit.update(range(s, s + len(window)))
             got = found[row["doc_id"]]
-            assert {p for m in got["matches"] for p in range(m["start"], m["end"])} == hit
+            assert {p for m in got["matches"] for p in range(m["start"], m["end"])} == hit and got["n_hit"] == len(hit)
             assert (got["n_words"], got["items"], got["keep_id"]) == (len(words), sorted(own), "own")
     assert decontamination.find_passages(nothing, benchmark).count() == 0
     assert decontamination.remove_contaminated(docs, benchmark.limit(0)).count() == docs.count()
 
 
+def test_longest_matches_with_their_places():
+    draw = random.Random(9)
+    for letters in (1, 2, 3, 6):
+        for _ in range(60):
+            items = [(str(i), [draw.choice("abcdef"[:letters]) for _ in range(draw.randint(0, 12))]) for i in range(4)]
+            words = [draw.choice("abcdefx"[: letters + 1]) for _ in range(40)]
+            suffixes = decontamination.BenchmarkSuffixes([(i, " ".join(w).encode()) for i, w in items], window=3)
+            shard = np.array([suffixes.numbers.get(w.encode(), 0) for w in words])
+            places = [p for length, at, _ in suffixes.search(shard) if length == 3 for p in at.tolist()]
+            found = list(suffixes.longest(shard, np.sort(np.array(places, dtype=np.int64))))
+            runs = {tuple(w[s:e]) for _, w in items for s in range(len(w)) for e in range(s + 3, len(w) + 1)}
+            all_runs = [(s, e) for s in range(40) for e in range(s + 3, 41) if tuple(words[s:e]) in runs]
+            outer = [(s, e) for s, e in all_runs if not any(a <= s and e <= b and (a, b) != (s, e) for a, b in all_runs)]
+            assert [m[:2] for m in found] == outer
+            for start, end, item, at in found:
+                assert dict(items)[item][at : at + end - start] == words[start:end]
+
+
 def test_archives_round_trip(spark, tmp_path):
     pages = [(i, u, h, f"2026-01-0{i % 9 + 1}T00:00:00Z", "x") for i, (u, h) in enumerate([
         ("http://www.a.org/x?q=1#top", "<p>é\r\n\r\nWARC/1.1</p>"), ("https://a.org/x?q=1", "<p>é\r\n\r\nWARC/1.1</p>"),
