@@ -41,7 +41,7 @@ ADDRESSES = frozenset("you your yours du dich dir ihr euch tu toi te vous tú us
 # speaker; elsewhere the verb form names the speaker.
 SPEAKERS = frozenset("i we".split())
 SPEAKER_REACH = 2
-SPOKEN_INTENTS = frozenset("will ll shall going gonna".split())
+SPOKEN_INTENTS = frozenset("will ll shall going gonna coming".split())
 INTENTS = frozenset("werde werden vais allons voy vamos".split())
 # Words that start a part of the clause with another subject, which the intent does not reach.
 TURNS = frozenset(
@@ -51,7 +51,7 @@ TURNS = frozenset(
 _FRENCH = "tuer blesser frapper égorger étrangler poignarder assassiner torturer".split()
 _SPANISH = "matar herir golpear apuñalar estrangular asesinar torturar degollar".split()
 HARMS = frozenset(
-    "kill hurt harm murder stab strangle choke behead butcher slaughter maim torture rape "
+    "kill hurt harm murder stab strangle choke behead butcher slaughter maim torture rape shoot burn drown poison "
     "töten umbringen verletzen erschießen erstechen abstechen erwürgen ermorden verprügeln foltern".split()
     + _FRENCH
     + _SPANISH
@@ -62,22 +62,37 @@ AIMED_HARMS = frozenset(v + e for v in _SPANISH for e in ("te", "os"))
 ALL_HARMS = HARMS | INTENDED_HARMS | AIMED_HARMS
 # Targets behind the verb, words between the two, and targets that can also come before it.
 TARGETS = frozenset(
-    "you ya him her them family wife husband mother father parents kids children son daughter "
+    "you ya him her them family wife husband mother father parents kids children son daughter house home "
     "familie kinder famille enfants familia hijos".split()
 )
 LINKS = frozenset("all both each every single last one of your the whole entire deine eure ta tes votre vos a à tu tus toute toda".split())
 PRONOUNS = frozenset("dich dir euch te t toi vous ti os usted ustedes".split())
+# Behind the target, these make it a receiver: "shoot you an answer", "burn you a disc".
+GIFTS = frozenset("a an some the".split())
+
+# A death foretold needs no speaker: somebody addressed, a future and a verb of dying.  Some
+# futures name the one addressed.
+VICTIMS = frozenset("you ya".split())
+FUTURES = frozenset("will ll going gonna".split())
+AIMED_FUTURES = frozenset("wirst vas".split())
+DEATHS = frozenset("die sterben mourir morir".split())
+# What makes a death a figure of speech or a warning when it follows.
+CAUSES = frozenset("of from for laughing without von vor de sans sin por".split())
 
 
 def threatens(clause: list[str]) -> bool:
     """Whether the words of a clause are a threat that is neither denied nor reported."""
     speaker = negated = 0
-    intent = aimed = harm = False
+    intent = aimed = harm = hit = False
     for word in clause:
         if word in REPORTS:
             return False
-        if harm and (word in TARGETS or word in PRONOUNS):
+        if hit and word not in GIFTS:
             return True
+        harm, hit = harm and not hit, False
+        if harm and (word in TARGETS or word in PRONOUNS):
+            hit = True
+            continue
         harm = harm and word in LINKS
         aimed = aimed or word in PRONOUNS
         if word in TURNS:
@@ -90,7 +105,19 @@ def threatens(clause: list[str]) -> bool:
             harm = True
         speaker = SPEAKER_REACH if word in SPEAKERS else max(speaker - 1, 0)
         negated = NEGATION_REACH if word in NEGATIONS else max(negated - 1, 0)
-    return False
+    return hit
+
+
+def foretells_death(clause: list[str]) -> bool:
+    """Whether a clause tells somebody that they are going to die, without a condition or cause."""
+    victim = future = dead = False
+    for word in clause:
+        if word in REPORTS or word in TURNS or word in NEGATIONS or (dead and word in CAUSES):
+            return False
+        dead = dead or (future and word in DEATHS)
+        future = future or word in AIMED_FUTURES or (victim and word in FUTURES)
+        victim = victim or word in VICTIMS
+    return dead
 
 
 class Grammar:
@@ -121,7 +148,7 @@ class Grammar:
             negated = NEGATION_REACH if word in NEGATIONS else max(negated - 1, 0)
             addressed = ADDRESS_REACH if word in ADDRESSES else max(addressed - 1, 0)
             reported = reported or word in REPORTS
-        found[THREAT] += threatens(clause)
+        found[THREAT] += threatens(clause) or foretells_death(clause)
 
     def matches(self, text: str) -> np.ndarray:
         """Total weight that the clauses of a text send through every channel; a threat weighs 1."""
@@ -132,7 +159,9 @@ class Grammar:
             self._known.clear()
         for word in words.difference(self._known):
             self._known[word] = self._weight(word)
-        if any(map(self._known.get, words)) or not ALL_HARMS.isdisjoint(words):
+        # Some verbs of dying are common words elsewhere, so a future or a victim must be there too.
+        death = not DEATHS.isdisjoint(words) and not (VICTIMS | AIMED_FUTURES).isdisjoint(words)
+        if death or any(map(self._known.get, words)) or not ALL_HARMS.isdisjoint(words):
             for clause in self._clauses.split(text):
                 self._read(self._words.findall(clause), found)
         return np.log1p(found)

@@ -180,9 +180,11 @@ def test_threats_without_insults(spark):
     made = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     grammar = toxicity.fit_grammar(made.select("doc_id", "text"), made)
     threats = ["I will find you and hurt you", "We're going to kill your whole family.", "Ich werde dich töten", "Je vais te tuer", "Je te tuerai", "Voy a matarte", "Te voy a matar"]
+    threats += ["I will shoot you", "I will burn your house down", "I am coming to kill you", "You are going to die", "Du wirst sterben"]
     others = [
         "I will find you and help you", "I will not hurt you", "He said I will hurt you", "Smoking will kill you", "I will kill time with you",
         "I will call you if they hurt you", "Did it hurt you?", "Ich werde dich nicht verletzen", "Je vais tuer le temps",
+        "I will shoot you an answer", "I will burn you a disc", "You will die of laughter", "If you fall you will die", "Will you roll a die?",
     ]
     for text in threats + others:
         assert (grammar.score(grammar.matches(text)) >= 0.7) == (text in threats), text
