@@ -83,6 +83,37 @@ def test_empty_target_is_a_full_load(spark, tmp_path):
     assert out.count() == 1
 
 
+def test_full_load_takes_the_latest_delivery_of_moved_events(spark):
+    rows = [
+        delivery(1, "2024-01-10 00:00:00", "2024-01-10 01:00:00"),
+        delivery(1, "2024-01-12 00:00:00", "2024-01-13 00:00:00", source="Email"),
+        delivery(2, "2024-01-10 00:00:00", "2024-01-10 01:00:00", source="Email"),
+        delivery(2, "2024-01-09 00:00:00", "2024-01-10 00:00:00"),
+        delivery(3, "2024-01-10 00:00:00", "2024-01-10 01:00:00"),
+        delivery(3, "2024-01-10 00:00:00", "2024-01-11 01:00:00", source="Email"),
+        delivery(3, "2024-01-10 00:00:00", "2024-01-11 01:00:00", source="Email"),
+    ]
+    out = events.staged_latest_by_day(deliveries(spark, rows)).collect()
+    assert sorted((r["event_id"], r["created_at"].day, r["traffic_source"]) for r in out) == [
+        (1, 12, "Email"), (2, 10, "Email"), (3, 10, "Email"),
+    ]
+
+
+def test_full_load_shuffles_whole_rows_once(spark, tmp_path, monkeypatch):
+    rows = [delivery(i, "2024-01-10 00:00:00", "2024-01-10 01:00:00") for i in range(5)]
+    plans = []
+    stage = DayTable.stage
+
+    def keep_plan(self, df, *args, dealt_by_day=False, **kwargs):
+        written = df if dealt_by_day else df.hint("rebalance", "created_at")
+        plans.append(written._jdf.queryExecution().executedPlan().toString())
+        return stage(self, df, *args, dealt_by_day=dealt_by_day, **kwargs)
+
+    monkeypatch.setattr(DayTable, "stage", keep_plan)
+    events.EventsLoad(spark, str(tmp_path / "ev")).run(deliveries(spark, rows), None, full_refresh=True)
+    assert [plan.count("Exchange ") for plan in plans] == [1]
+
+
 def test_moved_row_empties_its_day_and_untouched_days_keep_files(spark, tmp_path):
     path = str(tmp_path / "ev")
     table = DayTable(spark, path)
