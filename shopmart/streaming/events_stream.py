@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from shopmart.operators import incremental
 from shopmart.operators.staging import STAGED_EVENT_COLUMNS, stage_events
 from shopmart.session import configure, new_work_dir
-from shopmart.plans.events import distinct_days
+from shopmart.plans.events import distinct_days, staged_latest_by_day
 from shopmart.sources.day_table import DayTable
 from shopmart.sources.tables import read_source
 
@@ -68,11 +68,11 @@ class EventsStreamSink:
         token = self.token(batch_id)
         if self.table.run_state(token) is not None:
             return token
+        if not self.table.exists() or not self.table.days():
+            self.table.stage(staged_latest_by_day(deliveries, [VERSION]), token, None, dealt_by_day=True)
+            return token
         batch = self.staged(deliveries).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            if not self.table.exists() or not self.table.days():
-                self.table.stage(batch, token, None)
-                return token
             # An event keeps its created_at over all deliveries, so the rows to
             # replace lie in the batch's own days.
             days = distinct_days(batch.select(F.to_date("created_at").alias("d")))
