@@ -7,14 +7,13 @@ bytes form an array of their own.
 
 The neighbouring strings that share one anchor place make up a block.  Blocks with equal bytes
 need no comparing: the first stays, the others go.  Blocks that differ but have the same
-anchor bytes are suffixes of one enhanced suffix array.  A stack scan over it lists the
-intervals of suffixes with a common prefix, and how far the members of an interval also agree to
-the left tells the maximal repeats with all their occurrences.
+anchor bytes enter suffix arrays of both sides of the anchor; the bytes that neighbours share
+there tell which strings occur again.  The work for a very common phrase grows with its
+occurrences, not with their square.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -163,7 +162,9 @@ def block_texts(docs: DataFrame, blocks: DataFrame) -> DataFrame:
             yield pa.record_batch({"place": pa.array(place_hash(*(batch[c].to_numpy() for c in ("doc_id", "start"))))})
 
     wanted = blocks.select("doc_id", "start").mapInArrow(places, "place long")
-    shared = broadcast(docs.sparkSession, HashFilter.of(wanted, bits=27))
+    # 64 bits a block, so that few others pass; 128 MB at most.
+    bits = min(max((64 * blocks.count()).bit_length(), 20), 30)
+    shared = broadcast(docs.sparkSession, HashFilter.of(wanted, bits=bits))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -186,43 +187,60 @@ def block_texts(docs: DataFrame, blocks: DataFrame) -> DataFrame:
     return _texts(docs).mapInArrow(read, "gram long, doc_id long, start long, before long, bytes binary")
 
 
-def common_prefix(a: bytes, b: bytes) -> int:
-    size = min(len(a), len(b))
-    differ = int.from_bytes(a[:size]) ^ int.from_bytes(b[:size])
-    return size - (differ.bit_length() + 7) // 8
+def padded_rows(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, width: int, step: int = 1) -> np.ndarray:
+    """One row of ``width`` bytes per start, read forwards or (``step`` -1) backwards; zeros follow its ``sizes`` bytes."""
+    rows = np.zeros((len(starts), width), dtype=np.uint8)
+    for at in range(width):
+        inside = np.flatnonzero(sizes > at)
+        rows[inside, at] = data[starts[inside] + step * at]
+    return rows
 
 
-def prefix_intervals(suffixes: list[bytes]) -> Iterator[tuple[int, int, int]]:
-    """The common-prefix intervals of sorted suffixes: prefix length, first and last member."""
-    stack = [(0, 0)]
-    for at in range(1, len(suffixes) + 1):
-        length = common_prefix(suffixes[at - 1], suffixes[at]) if at < len(suffixes) else 0
-        first = at - 1
-        while stack[-1][0] > length:
-            depth, first = stack.pop()
-            yield depth, first, at - 1
-        if length > stack[-1][0]:
-            stack.append((length, first))
+def suffix_order(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted order of equally long rows, and how many bytes each shares with the one before it."""
+    order = np.argsort(np.ascontiguousarray(rows).view(f"S{rows.shape[1]}").ravel(), kind="stable")
+    differ = rows[order[1:]] != rows[order[:-1]]
+    shared = np.where(differ.any(axis=1), differ.argmax(axis=1), rows.shape[1])
+    return order, np.concatenate(([0], shared))
 
 
-def maximal_repeats(texts: list[tuple[int, int, int, bytes]], least: int = LENGTH) -> Iterator[tuple[int, int, int]]:
-    """Occurrences of repeats, each but its first: document, start and end.
+def prefix_classes(order: np.ndarray, shared: np.ndarray, length: int) -> np.ndarray:
+    """A number per row, equal for rows that have their first ``length`` bytes in common."""
+    classes = np.empty(len(order), dtype=np.int64)
+    classes[order] = np.cumsum(shared < length)
+    return classes
 
-    ``texts`` share their anchor bytes: document, start, number of bytes before the anchor, and
-    bytes.  The members of a prefix interval agree from the anchor on.  Read in corpus order,
-    each is held against the members before it: where the bytes to their left begin to differ,
-    the repeat cannot grow any further and is maximal.
+
+def later_repeats(doc_id: np.ndarray, start: np.ndarray, before: np.ndarray, texts: pa.Array) -> np.ndarray:
+    """Repeats among blocks, each but its first occurrence: rows of document, start and end.
+
+    ``before`` is the number of bytes ahead of a block's anchor.  Two suffix arrays are built, of
+    what follows from the anchor on and of what precedes it, read backwards.  A string with ``left``
+    bytes ahead of its anchor occurs again where both sides share enough bytes, so every ``left``
+    takes one pass over whole numbers, however many blocks have the same anchor bytes.
     """
-    ordered = sorted(texts, key=lambda t: t[3][t[2] :])
-    for right, first, last in prefix_intervals([t[3][t[2] :] for t in ordered]):
-        lefts: list[bytes] = []
-        for doc_id, start, before, text in sorted(ordered[first : last + 1]):
-            reverse = text[:before][::-1]
-            at = bisect_left(lefts, reverse)
-            left = max((common_prefix(reverse, other) for other in lefts[max(at - 1, 0) : at + 1]), default=-1)
-            if left >= 0 and left + right >= least:
-                yield doc_id, start + before - left, start + before + right
-            lefts.insert(at, reverse)
+    corpus = np.lexsort((start, doc_id))
+    doc_id, start, before = doc_id[corpus], start[corpus], before[corpus]
+    data, bounds = buffer_of(texts)
+    anchor = bounds[:-1][corpus] + before
+    after = bounds[1:][corpus] - anchor
+    most = LENGTH - GRAM
+    following = suffix_order(padded_rows(data, anchor, after, LENGTH))
+    preceding = suffix_order(padded_rows(data, anchor - 1, before, most, -1))
+    # By block and by bytes ahead of the anchor, most first, which is the order of the text.
+    gone = np.zeros((len(start), most + 3), dtype=np.int8)
+    for left in range(most + 1):
+        whole = np.flatnonzero((before >= left) & (after >= LENGTH - left))
+        sides = prefix_classes(*following, LENGTH - left)[whole] * (len(start) + 1)
+        sides += prefix_classes(*preceding, left)[whole]
+        order = np.argsort(sides, kind="stable")
+        again = sides[order[1:]] == sides[order[:-1]]
+        gone[whole[order[1:][again]], most - left + 1] = 1
+    edges = np.diff(gone, axis=1)
+    block, first = np.nonzero(edges == 1)
+    last = np.nonzero(edges == -1)[1] - 1
+    origin = start[block] + before[block] - most
+    return np.stack((doc_id[block], origin + first, origin + last + LENGTH), axis=1)
 
 
 def differing_repeats(texts: DataFrame) -> DataFrame:
@@ -230,13 +248,8 @@ def differing_repeats(texts: DataFrame) -> DataFrame:
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_groups(batches, "gram"):
-            rows = list(zip(*(table[c].to_pylist() for c in ("doc_id", "start", "before", "bytes")), strict=True))
-            cuts = np.flatnonzero(np.diff(table["gram"].to_numpy())) + 1
-            spans = []
-            for first, last in zip([0, *cuts], [*cuts, len(rows)], strict=True):
-                if last - first > 1:
-                    spans.extend(maximal_repeats(rows[first:last]))
-            columns = np.array(spans, dtype=np.int64).reshape(-1, 3).T
+            doc_id, start, before = (table[c].to_numpy() for c in ("doc_id", "start", "before"))
+            columns = later_repeats(doc_id, start, before, table["bytes"].combine_chunks()).T
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["doc_id", "start", "end"])
 
     by_gram = texts.repartition("gram").sortWithinPartitions("gram")

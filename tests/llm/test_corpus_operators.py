@@ -5,10 +5,12 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -314,6 +316,33 @@ def test_repeated_passages(docs, nothing):
     assert repeats.cut_repeats(nothing).count() == 0
 
 
+def test_repeats_around_a_very_common_phrase():
+    # Made-up bytes: every block holds the same phrase between words of its own.
+    draw = np.random.default_rng(5)
+    phrase = draw.integers(97, 101, 110, dtype=np.uint8).tobytes()
+
+    def blocks(count):
+        own = draw.integers(97, 123, (count, 40), dtype=np.uint8)
+        return [row.tobytes()[: 1 + at % 39] + phrase for at, row in enumerate(own)]
+
+    def spans(texts):
+        ids = np.arange(len(texts))
+        before = np.array([len(t) - 60 for t in texts])
+        return repeats.later_repeats(ids, np.zeros_like(ids), before, pa.array(texts, pa.binary()))
+
+    texts = blocks(300)
+    seen, expected = set(), set()
+    for at, text in enumerate(texts):
+        for start in range(len(text) - 99):
+            if text[start : start + 100] in seen:
+                expected.update((at, place) for place in range(start, start + 100))
+            seen.add(text[start : start + 100])
+    assert {(at, place) for at, start, end in spans(texts).tolist() for place in range(start, end)} == expected
+    began = time.monotonic()
+    assert len(spans(blocks(100_000))) == 99_999
+    assert time.monotonic() - began < 15
+
+
 def test_near_copies_in_a_crowd(spark, nothing):
     draw = random.Random(8)
     base = draw.choices(range(1000), k=120)
