@@ -114,6 +114,13 @@ def test_full_load_shuffles_whole_rows_once(spark, tmp_path, monkeypatch):
     assert [plan.count("Exchange ") for plan in plans] == [1]
 
 
+def test_full_load_sorts_whole_rows_once(spark):
+    rows = [delivery(i, "2024-01-10 00:00:00", "2024-01-10 01:00:00") for i in range(5)]
+    latest = events.staged_latest_by_day(deliveries(spark, rows))
+    by_day = latest.sortWithinPartitions("event_date")
+    assert by_day._jdf.queryExecution().executedPlan().toString().count("Sort [") == 1
+
+
 def test_moved_row_empties_its_day_and_untouched_days_keep_files(spark, tmp_path):
     path = str(tmp_path / "ev")
     table = DayTable(spark, path)
