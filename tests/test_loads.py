@@ -121,6 +121,14 @@ def test_full_load_sorts_whole_rows_once(spark):
     assert by_day._jdf.queryExecution().executedPlan().toString().count("Sort [") == 1
 
 
+def test_merge_shuffles_each_side_once(spark):
+    target = spark.range(5).selectExpr("id AS k", "'old' AS v")
+    batch = spark.range(3, 8).selectExpr("id AS k", "'new' AS v")
+    merged = incremental.merge(target, batch, "k")
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Range (") == 2
+    assert sorted(map(tuple, merged.collect())) == [(k, "old" if k < 3 else "new") for k in range(8)]
+
+
 def test_moved_row_empties_its_day_and_untouched_days_keep_files(spark, tmp_path):
     path = str(tmp_path / "ev")
     table = DayTable(spark, path)
