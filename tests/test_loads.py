@@ -114,6 +114,31 @@ def test_full_load_shuffles_whole_rows_once(spark, tmp_path, monkeypatch):
     assert [plan.count("Exchange ") for plan in plans] == [1]
 
 
+def kept_plans(monkeypatch):
+    """Plans of all table writes from now on."""
+    plans = []
+    stage = DayTable.stage
+
+    def keep_plan(self, df, *args, dealt_by_day=False, **kwargs):
+        written = df if dealt_by_day else df.hint("rebalance", "created_at")
+        plans.append(written._jdf.queryExecution().executedPlan().toString())
+        return stage(self, df, *args, dealt_by_day=dealt_by_day, **kwargs)
+
+    monkeypatch.setattr(DayTable, "stage", keep_plan)
+    return plans
+
+
+def test_later_run_shuffles_whole_rows_once(spark, tmp_path, monkeypatch):
+    rows = [delivery(i, "2024-01-10 00:00:00", "2024-01-10 01:00:00") for i in range(5)]
+    load = events.EventsLoad(spark, str(tmp_path / "ev"))
+    load.run(deliveries(spark, rows), "2024-01-11 00:00:00")
+    plans = kept_plans(monkeypatch)
+    rows.append(delivery(4, "2024-01-10 00:00:00", "2024-01-11 01:00:00", source="Email"))
+    out = table_rows(load.run(deliveries(spark, rows), "2024-01-12 00:00:00"))
+    assert [plan.count("Exchange ") for plan in plans] == [1]
+    assert [out[i]["traffic_source"] for i in range(5)] == ["Search"] * 4 + ["Email"]
+
+
 def test_full_load_sorts_whole_rows_once(spark):
     rows = [delivery(i, "2024-01-10 00:00:00", "2024-01-10 01:00:00") for i in range(5)]
     latest = events.staged_latest_by_day(deliveries(spark, rows))
