@@ -19,14 +19,13 @@ for them.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmart.operators import incremental
 from shopmart.operators.staging import STAGED_EVENT_COLUMNS, stage_events
 from shopmart.session import configure, new_work_dir
-from shopmart.plans.events import distinct_days, staged_latest_by_day
+from shopmart.plans.events import DAY, distinct_days
 from shopmart.sources.day_table import DayTable
 from shopmart.sources.tables import read_source
 
@@ -59,27 +58,19 @@ class EventsStreamSink:
         kept = self.checkpoint and self.table.fs.read_json(f"{self.checkpoint}/metadata")
         return f"batch-{kept['id'] if kept else 'stream'}-{batch_id:010d}"
 
-    def staged(self, deliveries: DataFrame) -> DataFrame:
-        """Latest delivery per id of the batch, staged, keeping its version."""
-        latest = incremental.latest_per_key(deliveries, "id", VERSION)
-        return stage_events(latest, extra_columns=[VERSION])
-
     def stage(self, deliveries: DataFrame, batch_id: int) -> str:
         token = self.token(batch_id)
         if self.table.run_state(token) is not None:
             return token
-        if not self.table.exists() or not self.table.days():
-            self.table.stage(staged_latest_by_day(deliveries, [VERSION]), token, None, dealt_by_day=True)
-            return token
-        batch = self.staged(deliveries).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
+        rows = stage_events(deliveries, extra_columns=[VERSION])
+        days = None
+        if self.table.exists() and self.table.days():
             # An event keeps its created_at over all deliveries, so the rows to
             # replace lie in the batch's own days.
-            days = distinct_days(batch.select(F.to_date("created_at").alias("d")))
-            merged = incremental.newer_wins(self.table.read_days(days), batch, KEY, VERSION)
-            self.table.stage(merged, token, days)
-        finally:
-            batch.unpersist()
+            days = distinct_days(rows.select(F.to_date("created_at").alias("d")))
+            rows = self.table.read_days(days).unionByName(rows)
+        latest = incremental.latest_per_key_by_day(rows, KEY, VERSION, "created_at", "session_id", DAY)
+        self.table.stage(latest, token, days, dealt_by_day=True)
         return token
 
     def __call__(self, deliveries: DataFrame, batch_id: int) -> None:

@@ -3,6 +3,7 @@
 from shopmart.plans.sql import load
 from shopmart.streaming import events_stream
 from tests.oracle import assert_same_rows
+from tests.test_loads import kept_plans
 
 
 def test_stream_load_equals_full_refresh(spark, sf001):
@@ -42,6 +43,16 @@ def test_streamed_visit_scores_equal_batch_scores(spark, sf001):
     assert diff.count() == 0
 
 
+def test_later_stream_batches_shuffle_whole_rows_once(spark, sf001, tmp_path, monkeypatch):
+    raw = spark.read.parquet(f"{sf001}/web_events.parquet").where("created_at < '2026-02-03'")
+    sink = events_stream.EventsStreamSink(spark, str(tmp_path / "events"))
+    sink(raw, 0)
+    plans = kept_plans(monkeypatch)
+    sink(raw.limit(50), 1)
+    assert [plan.count("Exchange hashpartitioning") for plan in plans] == [1]
+    assert sink.read().count() == raw.select("id").distinct().count()
+
+
 def test_hourly_counts_resume_after_a_stop(spark, sf001, tmp_path):
     from pyspark.sql import functions as F
 
