@@ -203,13 +203,18 @@ def return_risk_model(spark: SparkSession, source_root: str) -> DataFrame:
 # ---- purchase propensity -----------------------------------------------------
 
 def visit_features(spark: SparkSession, source_root: str, train_before: str = TRAIN_BEFORE) -> DataFrame:
+    """``features_of_visits`` of the staged events, with the visits that train the model marked."""
+    visits = features_of_visits(staged_events(spark, source_root))
+    return visits.withColumn("in_training", _cut("started_at", train_before))
+
+
+def features_of_visits(ev: DataFrame) -> DataFrame:
     """One row per visit: what was seen before its first purchase, and the label.
 
     The first purchase of each visit is one small aggregate; a single pass over
     the events with that attached computes every feature with conditional
     aggregates.
     """
-    ev = staged_events(spark, source_root)
     first_buy = ev.where(F.col("event_type") == "purchase").groupBy("session_id").agg(
         F.min(F.struct("created_at", "event_id")).alias("_buy")
     )
@@ -232,7 +237,7 @@ def visit_features(spark: SparkSession, source_root: str, train_before: str = TR
         seen("cart").alias("cart_events"),
         ((F.unix_micros(F.max(seen_ts)) - F.unix_micros(F.min(seen_ts))) / 6e7).alias("minutes_seen"),
     )
-    return visits.withColumn("in_training", _cut("started_at", train_before)).withColumn(
+    return visits.withColumn(
         "has_cart", (F.coalesce(F.col("cart_events"), F.lit(0.0)) > 0).cast("double")
     )
 

@@ -1,123 +1,112 @@
 """Score visits while they happen with the purchase-propensity model.
 
-Deliveries stream in; each event id counts once.  A stateful operator
-(``applyInPandasWithState``) keeps a few running numbers per visit: events,
-product and department views and cart events seen before any purchase, first
-and last event time, the landing source and browser (of the event with the
-smallest sequence number) and whether the visit signed in.  Every micro-batch
-emits the updated feature row of each visit it touched, the fitted pipeline
-scores it, and the scores are appended to a Parquet sink.  A visit that has
-bought is emitted once more with ``purchased`` set and then left alone; state
-is dropped a day after a visit's last event, behind the event-time watermark.
+Deliveries stream in; each event id counts once, by its first delivery.  ``VisitScorer`` keeps the
+events of the visits that are still open.  Every micro-batch joins them with its new events, builds
+the features of each visit it touched with the same aggregates that the model was fitted on, and
+adds one scored row per such visit to the output.  A visit that has bought is scored once more with
+``purchased`` set and then left alone.  A visit is closed a day after its last event, behind the
+watermark: 25 hours before the newest event of earlier batches, and later events are ignored.
 """
 
 from __future__ import annotations
 
-import pandas as pd
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
+from shopmart.operators import incremental
 from shopmart.plans import models
 from shopmart.session import configure, new_work_dir
+from shopmart.sources.fs import FileSystem
 from shopmart.sources.tables import read_source
-from shopmart.streaming.events_stream import WATERMARK_DELAY, delivery_stream
+from shopmart.streaming.events_stream import delivery_stream, source_glob
 
-STATE = (
-    "started_us long, seen_first_us long, seen_last_us long, events_seen double, "
-    "product_views double, department_views double, cart_events double, signed_in double, "
-    "landing_seq long, landing_id long, landing_source string, browser string, purchased boolean"
-)
-FEATURES = (
-    "session_id string, started_at timestamp_ntz, events_seen double, product_views double, "
-    "department_views double, cart_events double, minutes_seen double, signed_in double, "
-    "has_cart double, landing_source string, browser string, purchased boolean"
+WATERMARK = dt.timedelta(hours=25)
+IDLE = dt.timedelta(hours=24)
+SCORES = (
+    "session_id string, started_at timestamp_ntz, events_seen double, purchased boolean, "
+    "purchase_probability double"
 )
-IDLE_MILLIS = 24 * 3600 * 1000
-
-
-def _min(a, b):
-    return b if a is None else a if b is None else min(a, b)
-
-
-def _max(a, b):
-    return b if a is None else a if b is None else max(a, b)
-
-
-def _update(key, batches, state):
-    """Fold a visit's new events into its running numbers; emit its features."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    if state.exists:
-        (start, seen_first, seen_last, n, prod, dept, cart, signed,
-         lseq, lid, lsrc, brw, bought) = state.get
-    else:
-        start = seen_first = seen_last = lseq = lid = lsrc = brw = None
-        n = prod = dept = cart = signed = 0.0
-        bought = False
-    was_bought = bought
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values(["event_us", "id"])
-    start = _min(start, int(pdf["event_us"].min()))
-    signed = max(signed, float(pdf["user_id"].notna().any()))
-    first = pdf.sort_values(["sequence_number", "id"]).iloc[0]
-    if lseq is None or (int(first["sequence_number"]), int(first["id"])) < (lseq, lid):
-        lseq, lid = int(first["sequence_number"]), int(first["id"])
-        lsrc, brw = first["traffic_source"], first["browser"]
-    if not bought:
-        buys = (pdf["event_type"] == "purchase").to_numpy()
-        seen = pdf.iloc[: buys.argmax()] if buys.any() else pdf
-        bought = bool(buys.any())
-        if len(seen):
-            kinds = seen["event_type"]
-            n += len(seen)
-            prod += float((kinds == "product").sum())
-            dept += float((kinds == "department").sum())
-            cart += float((kinds == "cart").sum())
-            seen_first = _min(seen_first, int(seen["event_us"].min()))
-            seen_last = _max(seen_last, int(seen["event_us"].max()))
-    state.update((start, seen_first, seen_last, n, prod, dept, cart, signed,
-                  lseq, lid, lsrc, brw, bought))
-    state.setTimeoutTimestamp(int(pdf["event_us"].max()) // 1000 + IDLE_MILLIS)
-    if was_bought:
-        return
-    minutes = 0.0 if seen_first is None else (seen_last - seen_first) / 6e7
-    yield pd.DataFrame(
-        [{
-            "session_id": key[0], "started_at": pd.Timestamp(start, unit="us"),
-            "events_seen": n, "product_views": prod, "department_views": dept,
-            "cart_events": cart, "minutes_seen": minutes, "signed_in": signed,
-            "has_cart": float(cart > 0), "landing_source": lsrc, "browser": brw,
-            "purchased": bought,
-        }]
-    )
-
-
-def visit_feature_updates(deliveries: DataFrame) -> DataFrame:
-    """Updated feature rows of the visits each micro-batch touched."""
-    events = (
-        deliveries.withColumn("_event_time", F.col("created_at").cast("timestamp"))
-        .withWatermark("_event_time", WATERMARK_DELAY)
-        .dropDuplicates(["id", "_event_time"])
-        .withColumn("event_us", F.unix_micros("_event_time"))
-        .select("session_id", "id", "user_id", "sequence_number", "event_type",
-                "traffic_source", "browser", "event_us", "_event_time")
-    )
-    return events.groupBy("session_id").applyInPandasWithState(
-        _update, FEATURES, STATE, "append", GroupStateTimeout.EventTimeTimeout
-    )
 
 
-def score_visits_stream(spark: SparkSession, stream: DataFrame, model, out: str, checkpoint: str):
-    """Start scoring; each emitted visit row gets ``purchase_probability``."""
-    updates = visit_feature_updates(stream)
-    scored = models.apply_model(
-        model, updates, models.VISIT_NUMERIC, models.VISIT_CATEGORICAL, "purchase_probability"
-    ).select("session_id", "started_at", "events_seen", "purchased", "purchase_probability")
+def _after(instant: dt.datetime):
+    return F.col("created_at") > F.lit(instant).cast("timestamp_ntz")
+
+
+class VisitScorer:
+    """Applies micro-batches of deliveries to the scores below ``out``.
+
+    A batch writes its scores and the open visits into a folder of its own and counts once its
+    record names that folder, so a batch that was cut off is done again and none counts twice.
+    """
+
+    def __init__(self, spark: SparkSession, model, out: str):
+        self.spark = spark
+        self.model = model
+        self.out = out
+        self.fs = FileSystem(spark)
+
+    def _record_path(self, batch_id: int) -> str:
+        return f"{self.out}/_batches/{batch_id:010d}/record.json"
+
+    def __call__(self, deliveries: DataFrame, batch_id: int) -> None:
+        if self.fs.exists(self._record_path(batch_id)):
+            return
+        before = self.fs.read_json(self._record_path(batch_id - 1)) if batch_id else None
+        events = deliveries.select(
+            F.col("id").alias("event_id"), "session_id", "user_id", "sequence_number", "created_at",
+            "event_type", "traffic_source", "browser", "ingested_at", F.lit(True).alias("is_new"),
+        )
+        newest = events.agg(F.max("created_at")).first()[0]
+        if before:
+            seen = dt.datetime.fromisoformat(before["newest"])
+            newest = max(newest or seen, seen)
+            known = self.spark.read.schema(events.schema).parquet(f"{self.out}/{before['data']}/open")
+            events = known.unionByName(events.where(_after(seen - WATERMARK)))
+        if newest is None:
+            return
+        data = f"_data/{uuid.uuid4().hex[:12]}"
+        self.scores(events, bool(before)).write.parquet(f"{self.out}/{data}/scores")
+        active = events.where(_after(newest - WATERMARK - IDLE))
+        still_open = events.join(active.select("session_id").distinct(), "session_id", "left_semi")
+        first_deliveries(still_open).withColumn("is_new", F.lit(False)).write.parquet(f"{self.out}/{data}/open")
+        self.fs.write_json(self._record_path(batch_id), {"data": data, "newest": newest.isoformat()})
+
+    def scores(self, events: DataFrame, continued: bool) -> DataFrame:
+        """A scored row for each visit with new events that had not bought before."""
+        events = first_deliveries(events)
+        visits = models.features_of_visits(events)
+        if continued:
+            had_bought = ~F.col("is_new") & F.col("event_type").eqNullSafe("purchase")
+            due = events.groupBy("session_id").agg(
+                F.bool_or("is_new").alias("touched"), F.bool_or(had_bought).alias("had_bought")
+            )
+            visits = visits.join(due.where("touched and not had_bought"), "session_id", "left_semi")
+        scored = models.apply_model(
+            self.model, visits, models.VISIT_NUMERIC, models.VISIT_CATEGORICAL, "purchase_probability"
+        )
+        return scored.select("session_id", "started_at", "events_seen", "purchased", "purchase_probability")
+
+    def read(self) -> DataFrame:
+        """Every scored row so far."""
+        batches = [int(name) for name in self.fs.list_dirs(f"{self.out}/_batches")]
+        records = [self.fs.read_json(self._record_path(b)) for b in sorted(batches)]
+        folders = [f"{self.out}/{r['data']}/scores" for r in records if r]
+        return self.spark.read.schema(SCORES).parquet(*folders) if folders else self.spark.createDataFrame([], SCORES)
+
+
+def first_deliveries(events: DataFrame) -> DataFrame:
+    """The first delivery of each event; of equal ones, that of an earlier batch."""
+    arrival = F.struct("ingested_at", "is_new")
+    return incremental.earliest_per_key(events.withColumn("_arrival", arrival), "event_id", "_arrival").drop("_arrival")
+
+
+def score_visits_stream(stream: DataFrame, scorer: VisitScorer, checkpoint: str):
+    """Start scoring; the query stops once it has caught up."""
     return (
-        scored.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", out)
+        stream.writeStream.foreachBatch(scorer)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -130,7 +119,7 @@ def visit_scores_stream(spark: SparkSession, source_root: str) -> DataFrame:
     model = models.fit_propensity(spark, source_root)
     schema = read_source(spark, source_root, "web_events").schema
     work = new_work_dir(spark, "visit_scores")
-    stream = delivery_stream(spark, f"{source_root.rstrip('/')}/{{web_events.parquet}}", schema)
-    query = score_visits_stream(spark, stream, model, f"{work}/scores", f"{work}/checkpoint")
-    query.awaitTermination()
-    return spark.read.parquet(f"{work}/scores")
+    stream = delivery_stream(spark, source_glob(source_root, "web_events"), schema)
+    scorer = VisitScorer(spark, model, f"{work}/scores")
+    score_visits_stream(stream, scorer, f"{work}/checkpoint").awaitTermination()
+    return scorer.read()

@@ -98,3 +98,34 @@ def test_hourly_counts_take_the_first_delivery(spark, tmp_path):
     assert deliver("c", [(5, "09 10:00:00", "09 10:00:00", "home")]) == [
         ("01 10", "cart", 1), ("01 10", "home", 2), ("09 10", "home", 1)
     ]
+
+
+def test_visit_scores_continue_over_batches(spark, tmp_path, monkeypatch):
+    from shopmart.plans import models
+    from shopmart.streaming import visit_scores
+    from tests.test_loads import deliveries, delivery
+
+    def event(i, session, created, kind):
+        """A made-up event of a visit, delivered when it happened."""
+        row = delivery(i, f"2024-01-{created}", f"2024-01-{created}")
+        return (*row[:3], session, *row[4:12], kind, *row[13:])
+
+    # Each visit gets its number of cart events as its score.
+    monkeypatch.setattr(models, "apply_model", lambda m, rows, n, c, name: rows.withColumn(name, rows["cart_events"]))
+    scorer = visit_scores.VisitScorer(spark, None, str(tmp_path / "scores"))
+    a = event(1, "a", "10 10:00:00", "cart")
+    b = event(2, "b", "10 10:00:00", "cart")
+    batches = [
+        [a, a, b],
+        [a, event(3, "b", "10 10:05:00", "purchase"), event(4, "c", "10 11:00:00", "home")],
+        [event(5, "a", "10 10:09:00", "cart"), event(6, "b", "10 10:10:00", "cart")],
+        [event(7, "d", "20 10:00:00", "home")],
+        [event(8, "a", "10 10:10:00", "cart")],
+    ]
+    for i, rows in enumerate(batches):
+        scorer(deliveries(spark, rows), i)
+        scorer(deliveries(spark, rows), i)
+    found = sorted((r[0], r["events_seen"], r["purchased"], r["purchase_probability"]) for r in scorer.read().collect())
+    assert found == [
+        ("a", 1, False, 1), ("a", 2, False, 2), ("b", 1, False, 1), ("b", 1, True, 1), ("c", 1, False, 0), ("d", 1, False, 0),
+    ]
