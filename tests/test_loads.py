@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shopmart.operators import history, incremental
 from shopmart.plans import events
+from shopmart.session import configure
 from shopmart.sources.day_table import DayTable
 
 COLS = (
@@ -139,6 +140,11 @@ def test_later_run_shuffles_whole_rows_once(spark, tmp_path, monkeypatch):
     assert [out[i]["traffic_source"] for i in range(5)] == ["Search"] * 4 + ["Email"]
 
 
+def test_shuffles_start_with_more_parts_than_the_session_sets(spark):
+    rows = configure(spark).range(5).repartition("id")
+    assert ", 200)" in rows._jdf.queryExecution().executedPlan().toString()
+
+
 def test_full_load_sorts_whole_rows_once(spark):
     rows = [delivery(i, "2024-01-10 00:00:00", "2024-01-10 01:00:00") for i in range(5)]
     latest = events.staged_latest_by_day(deliveries(spark, rows))
