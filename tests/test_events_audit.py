@@ -1,11 +1,13 @@
 """Runs by the clock and the audit of the stored events table."""
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
 from shopmart.plans import events
 from tests.test_loads import deliveries, delivery
+from tests.test_plans import formatted
 
 
 def at(now, **ago):
@@ -34,3 +36,11 @@ def test_audit_counts_missing_outdated_and_repeated(spark, tmp_path):
     load = events.EventsLoad(spark, str(tmp_path / "ev"))
     fresh = events.audit_table(load.run(source, full_refresh=True), source)
     assert fresh.agg(F.sum(F.col("missing_events") + F.col("outdated_events") + F.col("repeated_events"))).first()[0] == 0
+
+
+def test_audit_moves_short_rows_only(spark):
+    source = deliveries(spark, [delivery(1, "2024-01-01 00:00:00", "2024-01-01 00:01:00")])
+    text = formatted(events.audit_table(events.staged_latest(source).limit(0), source))
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", text)
+    assert any("true_row" in columns for columns in moved)
+    assert not any("uri" in columns for columns in moved)
